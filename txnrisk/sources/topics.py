@@ -52,11 +52,12 @@ class Topic:
         return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path, options=options)
 
     @classmethod
-    def landed_table(cls, path: str, name: str | None = None) -> "Topic":
+    def landed_table(cls, path: str, name: str | None = None, **options: str) -> "Topic":
         """A table of received messages: msg_id, partition, offset, time, key, payload."""
         return cls(
             name=name or path.rstrip("/").rsplit("/", 1)[-1],
             path=path,
+            options=options,
             value_column="payload",
             landed=True,
         )
