@@ -176,3 +176,114 @@ def label_rate_by_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
         "risk_pct", F.col("rows").cast("bigint"), F.col("frauds").cast("bigint"), "fraud_rate"
     )
 
+
+
+# Reference SQL ---------------------------------------------------------------------
+#
+# The same results stated in plain SQL over the tables (views named after
+# them), for checking the jobs above with another engine. h(salt, k) is the
+# first eight hex digits of md5('42:<salt>:<k>') as an unsigned integer.
+
+RISK_PCT_SQL = """(1
+  + CASE WHEN amount > 1500 AND NOT isnan(amount) THEN 20 ELSE 0 END
+  + CASE WHEN is_international THEN 20 ELSE 0 END
+  + CASE WHEN has_vpn OR is_proxy THEN 30 ELSE 0 END
+  + CASE WHEN location_score < 0.2 AND NOT isnan(location_score) THEN 10 ELSE 0 END
+  + CASE WHEN device_score < 0.2 AND NOT isnan(device_score) THEN 10 ELSE 0 END
+  + CASE WHEN transaction_hour < 6 OR transaction_hour > 22 THEN 10 ELSE 0 END)"""
+
+
+def _h(salt: str, key: str = "transaction_id") -> str:
+    return f"CAST(('0x' || substr(md5('42:{salt}:' || {key}), 1, 8)) AS BIGINT)"
+
+
+HISTORY_SCAN_SQL = "SELECT * FROM txn_history"
+
+HISTORY_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE batch_key IS DISTINCT FROM k) AS history_rows,
+       count(*) FILTER (WHERE batch_key = k) AS new_rows
+FROM txn_history, (SELECT max(batch_key) AS k FROM txn_history)
+"""
+
+HISTORY_UNION_SQL = """
+SELECT * EXCLUDE (batch_key) FROM txn_history
+WHERE batch_key = (SELECT max(batch_key) FROM txn_history)
+UNION ALL
+SELECT * EXCLUDE (batch_key) FROM txn_history
+WHERE batch_key IS DISTINCT FROM (SELECT max(batch_key) FROM txn_history)
+"""
+
+HISTORY_APPEND_SQL = """
+SELECT * FROM txn_history WHERE batch_key IS DISTINCT FROM (SELECT max(batch_key) FROM txn_history)
+UNION ALL
+SELECT DISTINCT * FROM txn_history WHERE batch_key = (SELECT max(batch_key) FROM txn_history)
+"""
+
+HISTORY_REPAIR_DUPLICATES_SQL = "SELECT DISTINCT * FROM txn_history"
+
+RISK_FLAGS_SQL = """
+SELECT DISTINCT transaction_id,
+  coalesce(amount > 1500 AND NOT isnan(amount), false) AS high_amount,
+  coalesce(is_international, false) AS cross_border,
+  coalesce(has_vpn OR is_proxy, false) AS masked_network,
+  coalesce(location_score < 0.2 AND NOT isnan(location_score), false) AS low_location,
+  coalesce(device_score < 0.2 AND NOT isnan(device_score), false) AS low_device,
+  coalesce(transaction_hour < 6 OR transaction_hour > 22, false) AS night
+FROM txn_history
+"""
+
+RISK_SCORE_SQL = f"SELECT DISTINCT transaction_id, CAST({RISK_PCT_SQL} AS INTEGER) AS risk_pct FROM txn_history"
+
+FRAUD_LABEL_SQL = f"""
+SELECT transaction_id, risk_pct, CAST({_h('label')} % 100 < risk_pct AS INTEGER) AS is_fraud
+FROM ({RISK_SCORE_SQL})
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT DISTINCT transaction_id, {_h('split')} % 100 < 80 AS is_train FROM txn_history
+"""
+
+_LABELLED_RISK = f"""
+SELECT DISTINCT transaction_id, batch_key, is_fraud, CAST({RISK_PCT_SQL} AS INTEGER) AS risk_pct
+FROM txn_history WHERE is_fraud IN (0, 1)
+"""
+
+ROC_AUC_BY_BATCH_SQL = f"""
+WITH rows AS ({_LABELLED_RISK}),
+counts AS (
+  SELECT batch_key, risk_pct, count(*) FILTER (WHERE is_fraud = 1) AS pos,
+         count(*) FILTER (WHERE is_fraud = 0) AS neg
+  FROM rows GROUP BY batch_key, risk_pct),
+wins AS (
+  SELECT a.batch_key, sum(a.pos * b.neg * CASE WHEN a.risk_pct > b.risk_pct THEN 1.0
+                                          WHEN a.risk_pct = b.risk_pct THEN 0.5 ELSE 0 END) AS w
+  FROM counts a JOIN counts b ON a.batch_key IS NOT DISTINCT FROM b.batch_key
+  GROUP BY a.batch_key),
+totals AS (SELECT batch_key, sum(pos) AS p, sum(neg) AS n FROM counts GROUP BY batch_key)
+SELECT t.batch_key, CAST(t.p + t.n AS BIGINT) AS rows, CAST(t.p AS BIGINT) AS frauds,
+       CASE WHEN t.p > 0 AND t.n > 0 THEN w.w / (t.p * t.n) END AS auc
+FROM totals t JOIN wins w ON t.batch_key IS NOT DISTINCT FROM w.batch_key
+"""
+
+ROC_AUC_SQL = f"""
+WITH rows AS ({_LABELLED_RISK}),
+counts AS (
+  SELECT risk_pct, count(*) FILTER (WHERE is_fraud = 1) AS pos,
+         count(*) FILTER (WHERE is_fraud = 0) AS neg
+  FROM rows GROUP BY risk_pct),
+wins AS (
+  SELECT sum(a.pos * b.neg * CASE WHEN a.risk_pct > b.risk_pct THEN 1.0
+                             WHEN a.risk_pct = b.risk_pct THEN 0.5 ELSE 0 END) AS w
+  FROM counts a, counts b),
+totals AS (SELECT sum(pos) AS p, sum(neg) AS n FROM counts)
+SELECT CASE WHEN p > 0 AND n > 0 THEN w / (p * n) END AS auc FROM totals, wins
+"""
+
+# With fewer distinct risk levels than curve points, the down-sampled AUC is exact.
+APPROX_ROC_AUC_SQL = ROC_AUC_SQL
+
+LABEL_RATE_BY_RISK_SQL = f"""
+SELECT risk_pct, count(*) AS rows, count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM ({_LABELLED_RISK}) GROUP BY risk_pct
+"""

@@ -171,3 +171,8 @@ def outbox_dedupe(
     """
     notes = render_notifications(decoded_alerts(spark, sf_dir), sender, recipient, keep=("msg_id",))
     return first_per_key(notes, "transaction_id", "msg_id").drop("msg_id")
+
+
+# Reference SQL ---------------------------------------------------------------------
+
+DROP_REPLAYED_MESSAGES_SQL = "SELECT DISTINCT * FROM txn_messages"

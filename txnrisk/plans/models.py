@@ -221,3 +221,10 @@ def replay_daily_retrains(spark: SparkSession, sf_dir: str, run_dir: str | None
     return spark.read.option("recursiveFileLookup", "true").parquet(reports).select(
         BATCH_KEY, "history_rows", "new_rows", "train_rows", "test_rows", "auc"
     )
+
+
+# Reference SQL ---------------------------------------------------------------------
+
+MODEL_LOAD_SQL = """
+SELECT version, path, saved_at FROM model_versions WHERE complete ORDER BY version DESC LIMIT 1
+"""
