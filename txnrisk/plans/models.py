@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from txnrisk.operators.model import (
 )
 from txnrisk.operators.split import split
 from txnrisk.plans.history import copy_to_store, stored_history
+from txnrisk.sources.history import read_history, store_history
 from txnrisk.plans.messages import TXN_MESSAGES, landed
-from txnrisk.plans.retrain import run_cycle
+from txnrisk.plans.retrain import REPORT, fit_cycle, run_cycle
 from txnrisk.schemas import BATCH_KEY, PREDICTION, TRANSACTION
 from txnrisk.sources import registry
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
@@ -196,28 +199,45 @@ def retrain_without_history(spark: SparkSession, sf_dir: str, new_key: str | Non
     return _cycle(spark, sf_dir, new_key, use_history=False)
 
 
-def replay_daily_retrains(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+def replay_daily_retrains(
+    spark: SparkSession, sf_dir: str, run_dir: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Rebuilds the model day by day, one retraining cycle per stored batch.
 
-    Cycle k archives day k into a history holding the undated rows and all
-    earlier days, fits on all of it and stores a version. Each finished cycle
-    leaves its report under `run_dir`, so a replay restarted on the same
-    folder continues after the last finished day.
+    Cycle k treats day k as new and the undated rows plus all earlier days as
+    history. The days are archived into one history store first; the cycles'
+    fits only read it, so they run `parallelism` at a time, as Spark ML's
+    tuners fit candidate models. Versions and reports are then stored in date
+    order, so the newest version is the last day's model. Each stored report
+    marks its cycle done, and a replay restarted on the same `run_dir`
+    continues after the last finished day.
     """
     run = run_dir or workspace.fresh_dir(spark, "replay")
-    history = stored_history(spark, sf_dir)
-    dated = history.where(F.col(BATCH_KEY).isNotNull())
-    # One entry per stored day: a calendar-sized list that drives the loop.
-    days = [r[0] for r in dated.select(BATCH_KEY).distinct().orderBy(BATCH_KEY).collect()]
     store, models, reports = f"{run}/history", f"{run}/models", f"{run}/reports"
+    history = stored_history(spark, sf_dir)
     if not workspace.exists(spark, f"{store}/_SUCCESS"):
-        history.where(F.col(BATCH_KEY).isNull()).write.partitionBy(BATCH_KEY).parquet(store)
-    for day in days:
-        done = f"{reports}/day-{day}"
-        if workspace.exists(spark, f"{done}/_SUCCESS"):
-            continue
-        report, _ = run_cycle(spark, history.where(F.col(BATCH_KEY) == day), store, models, day)
-        report.select(F.lit(day).alias(BATCH_KEY), "*").coalesce(1).write.mode("overwrite").parquet(done)
+        dated = history.where(F.col(BATCH_KEY).isNotNull()).dropDuplicates(["transaction_id", BATCH_KEY])
+        store_history(history.where(F.col(BATCH_KEY).isNull()).unionByName(dated), store)
+    archived = read_history(spark, store)
+    # One entry per stored day: a calendar-sized list that drives the cycles.
+    days = [r[0] for r in archived.select(BATCH_KEY).where(F.col(BATCH_KEY).isNotNull()).distinct().orderBy(BATCH_KEY).collect()]
+    done = {d for d in days if workspace.exists(spark, f"{reports}/day-{d}/_SUCCESS")}
+    pending = [d for d in days if d not in done]
+    if done and pending and min(pending) < max(done):
+        raise RuntimeError(f"replay under {run} has gaps; expected to continue after {max(done)}")
+
+    def fit(day):
+        key = F.col(BATCH_KEY)
+        return fit_cycle(archived.where(key == day), archived.where(key.isNull() | (key < day)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fits = list(pool.map(fit, pending))
+    for day, result in zip(pending, fits):
+        registry.save_model(spark, result.model, models, batch_key=day)
+        row = spark.createDataFrame([result.report_row()], REPORT)
+        row.select(F.lit(day).alias(BATCH_KEY), "*").drop("had_model").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{reports}/day-{day}")
     return spark.read.option("recursiveFileLookup", "true").parquet(reports).select(
         BATCH_KEY, "history_rows", "new_rows", "train_rows", "test_rows", "auc"
     )

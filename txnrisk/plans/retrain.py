@@ -13,6 +13,9 @@ checkpointed, because the row checks, the fit and the evaluation all read it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +69,53 @@ def cycle_table(new: DataFrame, history: DataFrame | None) -> DataFrame:
     )
 
 
+@dataclass
+class CycleFit:
+    """What a cycle learned: the model and the figures of its report."""
+
+    model: PipelineModel
+    history_rows: int
+    new_rows: int
+    train_rows: int
+    test_rows: int
+    auc: float | None
+
+    def report_row(self, had_model: bool | None = None) -> tuple:
+        return (had_model, self.history_rows, self.new_rows, self.train_rows, self.test_rows, self.auc)
+
+
+def fit_cycle(
+    new: DataFrame,
+    older: DataFrame | None,
+    use_history: bool = True,
+    settings: ForestSettings = ForestSettings(),
+) -> CycleFit:
+    """Builds a cycle's training table, fits the forest and measures it on held-out rows.
+
+    The table is checkpointed once, since counting, fitting and evaluating all
+    read it. Raises `TrainingDataError` on no rows or a single class.
+    """
+    table = cycle_table(new.select(*names(LABELLED)), older).checkpoint()
+    pool = table.where(F.col("usable") & (F.col("in_new") | F.lit(use_history)))
+    counts = table.agg(
+        F.count_if("in_history").alias("history_rows"),
+        F.count_if("in_new").alias("new_rows"),
+        F.count_if(F.col("usable") & (F.col("in_new") | F.lit(use_history)) & F.col("is_train")).alias("train_rows"),
+        F.count_if(F.col("usable") & (F.col("in_new") | F.lit(use_history)) & ~F.col("is_train")).alias("test_rows"),
+    ).first()
+    model = train_forest(pool.where("is_train"), settings=settings)
+    scored, _ = score(pool.where(~F.col("is_train")), model)
+    auc = roc_auc(scored, "score").first()["auc"]
+    return CycleFit(
+        model,
+        int(counts["history_rows"]),
+        int(counts["new_rows"]),
+        int(counts["train_rows"]),
+        int(counts["test_rows"]),
+        None if auc is None else float(auc),
+    )
+
+
 def run_cycle(
     spark: SparkSession,
     new: DataFrame,
@@ -79,44 +129,20 @@ def run_cycle(
     """Runs one retraining cycle; returns its one-row report and the new version.
 
     `new` is the day's labelled batch; history is read from `history_path`
-    without the partition of `batch_key`. With `use_history` off, the model
-    is fitted on the new day alone, but history is still read and counted.
-    Raises before saving when the training rows are empty or one-class, so the
-    previous model stays the newest.
+    without the partition of `batch_key`. The new day is archived first, as
+    its distinct rows replacing its partition. With `use_history` off, the
+    model is fitted on the new day alone, but history is still read and
+    counted. Raises before saving when the training rows are empty or
+    one-class, so the previous model stays the newest.
     """
     had_model = has_complete_model(spark, model_root, known_versions)
-    stored = read_history(spark, history_path)
-    older = stored.where(~F.coalesce(F.col(BATCH_KEY) == batch_key, F.lit(False)))
-    new = new.select(*names(LABELLED))
-
-    table = cycle_table(new, older).checkpoint()
-    append_history(table.where("in_new").select(*names(LABELLED)), history_path, batch_key)
-
-    counts = table.agg(
-        F.count_if("in_history").alias("history_rows"),
-        F.count_if("in_new").alias("new_rows"),
-    ).first()
-    pool = table.where(F.col("usable") & (F.col("in_new") | F.lit(use_history)))
-    train, test = pool.where("is_train"), pool.where(~F.col("is_train"))
-
-    model = train_forest(train, settings=settings)
-    scored, _ = score(test, model)
-    sizes = pool.agg(
-        F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows")
-    ).first()
-    auc = roc_auc(scored, "score").first()["auc"]
-    saved = registry.save_model(spark, model, model_root, known_versions, batch_key=batch_key)
-    report = spark.createDataFrame(
-        [
-            (
-                had_model,
-                int(counts["history_rows"]),
-                int(counts["new_rows"]),
-                int(sizes["train_rows"]),
-                int(sizes["test_rows"]),
-                None if auc is None else float(auc),
-            )
-        ],
-        REPORT,
+    older = read_history(spark, history_path).where(
+        ~F.coalesce(F.col(BATCH_KEY) == batch_key, F.lit(False))
     )
-    return report, saved
+    # Materialize the day before its partition is replaced, so the fit below
+    # never reads files that the archive step swapped.
+    new = new.select(*names(LABELLED)).dropDuplicates(["transaction_id"]).checkpoint()
+    append_history(new, history_path, batch_key)
+    fit = fit_cycle(new, older, use_history, settings)
+    saved = registry.save_model(spark, fit.model, model_root, known_versions, batch_key=batch_key)
+    return spark.createDataFrame([fit.report_row(had_model)], REPORT), saved
