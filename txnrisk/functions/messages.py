@@ -39,8 +39,12 @@ def decode(df: DataFrame, record: T.StructType, value: str = "value", keep=()) -
     `keep` names columns carried through unchanged in front, such as a message
     id or the raw body for a quarantine.
     """
-    parsed = df.select(*keep, decode_column(value, record).alias(_RECORD))
-    return parsed.select(*keep, *[F.col(f"{_RECORD}.{n}").alias(n) for n in names(record)])
+    parsed = F.struct(*[F.col(k) for k in keep], decode_column(value, record).alias(_RECORD))
+    # Expanding the parsed record with `inline` parses each message once: a
+    # filter on its fields cannot be pushed below the generator, so the
+    # optimizer does not copy the parser into every predicate.
+    rows = df.select(F.inline(F.array(parsed)))
+    return rows.select(*keep, *[F.col(f"{_RECORD}.{n}").alias(n) for n in names(record)])
 
 
 def encode_column(record: T.StructType, keep_nulls: bool = False) -> Column:
