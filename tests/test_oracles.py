@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with the same results stated in plain SQL and run by DuckDB."""
 
 import os
 
@@ -27,12 +27,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf_mid, job, sql):
+def test_job_matches_sql(spark, sf_mid, job, sql):
     assert spark_rows(job(spark, sf_mid)) == sql_rows(duck(sf_mid), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
     odd = os.path.join(data_dir, "odd")
     if not os.path.exists(odd):
         pytest.skip("no odd-row tables next to the scales")

@@ -178,7 +178,7 @@ def label_rate_by_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
-# Reference SQL ---------------------------------------------------------------------
+# The same results in plain SQL ---------------------------------------------------
 #
 # The same results stated in plain SQL over the tables (views named after
 # them), for checking the jobs above with another engine. h(salt, k) is the

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from txnrisk import workspace
 from txnrisk.functions import notifications
 from txnrisk.functions.features import valid_features
-from txnrisk.functions.messages import decode, encode
+from txnrisk.functions.messages import decode, decode_column, encode, message_text
 from txnrisk.operators.alerts import FRAUD_MESSAGE, flagged, render_notifications, to_alerts
 from txnrisk.operators.dedupe import distinct_transactions, drop_replayed, first_per_key
 from txnrisk.operators.model import select_features
-from txnrisk.schemas import ALERT, PREDICTION, TRANSACTION
+from txnrisk.schemas import ALERT, FEATURES, PREDICTION, TRANSACTION
+
+DOUBLE_FEATURES = ("amount", "location_score", "device_score")
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
 from txnrisk.streaming.runs import AVAILABLE_NOW, await_all, start_sink
 
@@ -136,6 +138,38 @@ def quarantine_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.where(~valid_features()).select("msg_id", "payload")
 
 
+def quarantine_causes(raw: DataFrame, value: str = "payload", keep=()) -> DataFrame:
+    """Each unscorable message with the first reason it cannot be scored.
+
+    Reasons, checked in this order: `no body` (null or empty), `not one JSON
+    object`, then for the first model input in model order that fails:
+    `missing <field>` (name absent), `unusable <field>` (null or of the wrong
+    type) or `NaN <field>`.
+    """
+    # Field names as the JSON reader sees them (NaN allowed); null when the body
+    # is not one JSON object.
+    keys = F.map_keys(F.from_json(message_text(value), "map<string,string>"))
+    decoded = raw.select(
+        *keep, F.col(value).alias("_body"), keys.alias("_keys"), decode_column(value, TRANSACTION).alias("_r")
+    )
+    reason = F.when(F.col("_body").isNull() | (F.length("_body") == 0), F.lit("no body")).when(
+        F.col("_keys").isNull(), F.lit("not one JSON object")
+    )
+    for name in FEATURES:
+        field = F.col(f"_r.{name}")
+        reason = reason.when(~F.array_contains("_keys", name), F.lit(f"missing {name}"))
+        reason = reason.when(field.isNull(), F.lit(f"unusable {name}"))
+        if name in DOUBLE_FEATURES:
+            reason = reason.when(F.isnan(field), F.lit(f"NaN {name}"))
+    return decoded.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def quarantine_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many transaction messages are quarantined for each reason, replays included."""
+    causes = quarantine_causes(landed(spark, sf_dir, TXN_MESSAGES))
+    return causes.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # Alerts and notifications ---------------------------------------------------
 
 
@@ -173,6 +207,6 @@ def outbox_dedupe(
     return first_per_key(notes, "transaction_id", "msg_id").drop("msg_id")
 
 
-# Reference SQL ---------------------------------------------------------------------
+# The same results in plain SQL ---------------------------------------------------
 
 DROP_REPLAYED_MESSAGES_SQL = "SELECT DISTINCT * FROM txn_messages"

@@ -243,7 +243,7 @@ def replay_daily_retrains(
     )
 
 
-# Reference SQL ---------------------------------------------------------------------
+# The same results in plain SQL ---------------------------------------------------
 
 MODEL_LOAD_SQL = """
 SELECT version, path, saved_at FROM model_versions WHERE complete ORDER BY version DESC LIMIT 1
