@@ -84,9 +84,17 @@ def train_forest(
     label: str = LABEL,
     settings: ForestSettings = ForestSettings(),
     features=FEATURES,
+    materialize: bool = True,
 ) -> PipelineModel:
-    """Fits assembler and forest as one pipeline on usable rows of `df`."""
+    """Fits assembler and forest as one pipeline on usable rows of `df`.
+
+    The tree learner reads its input several times (row checks, split
+    candidates, binned rows), so the usable rows are checkpointed first unless
+    `materialize` is off because `df` is already a checkpoint.
+    """
     rows = usable_rows(df, label)
+    if materialize:
+        rows = rows.checkpoint()
     check_training_rows(rows, label)
     forest = RandomForestClassifier(
         featuresCol=VECTOR,

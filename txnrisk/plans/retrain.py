@@ -103,7 +103,7 @@ def fit_cycle(
         F.count_if(F.col("usable") & (F.col("in_new") | F.lit(use_history)) & F.col("is_train")).alias("train_rows"),
         F.count_if(F.col("usable") & (F.col("in_new") | F.lit(use_history)) & ~F.col("is_train")).alias("test_rows"),
     ).first()
-    model = train_forest(pool.where("is_train"), settings=settings)
+    model = train_forest(pool.where("is_train"), settings=settings, materialize=False)
     scored, _ = score(pool.where(~F.col("is_train")), model)
     auc = roc_auc(scored, "score").first()["auc"]
     return CycleFit(
