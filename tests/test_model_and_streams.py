@@ -185,3 +185,12 @@ def test_kafka_options_are_built_not_run():
 def test_alert_records_keep_duplicates(spark):
     preds = decode(_prediction_messages(spark, [1, 1]).unionByName(_prediction_messages(spark, [1])), PREDICTION)
     assert to_alerts(flagged(preds)).count() == 3
+
+
+def test_invalid_rows_fail_when_asked(spark, labelled, model):
+    bad = labelled.limit(5).withColumn("amount", F.lit(float("nan")))
+    scored, rejected = score(bad, model)
+    assert scored.count() == 0 and rejected.count() == 5
+    strict, _ = score(bad, model, on_invalid="error")
+    with pytest.raises(Exception):
+        strict.collect()

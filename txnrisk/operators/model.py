@@ -121,16 +121,19 @@ def forest_summary(model: PipelineModel) -> dict:
     }
 
 
-def score(df: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
+def score(df: DataFrame, model: PipelineModel, on_invalid: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """(scored, rejected): valid rows with `score` and `prediction`, and the rest.
 
     `score` is the forest's fraud probability, the mean of the trees'
     fraud-class leaf shares; `prediction` is 1 when it exceeds one half. Input
-    columns are kept. Rows with a missing or NaN input go to `rejected`
-    unchanged instead of failing the job, so scored plus rejected equals the
-    input.
+    columns are kept. With `on_invalid="quarantine"`, rows with a missing or
+    NaN input go to `rejected` unchanged instead of failing the job, so scored
+    plus rejected equals the input. With `on_invalid="error"`, every row goes
+    to the model and the first invalid one fails the job.
     """
-    ok = valid_features()
+    if on_invalid not in ("quarantine", "error"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'error', not {on_invalid!r}")
+    ok = valid_features() if on_invalid == "quarantine" else F.lit(True)
     valid = df.where(ok)
     rejected = df.where(~ok)
     scored = model.transform(valid)
