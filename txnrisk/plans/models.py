@@ -24,11 +24,11 @@ from txnrisk.operators.model import (
 )
 from txnrisk.operators.split import split
 from txnrisk.plans.history import copy_to_store, stored_history
-from txnrisk.sources.history import read_history, store_history
 from txnrisk.plans.messages import TXN_MESSAGES, landed
 from txnrisk.plans.retrain import REPORT, fit_cycle, run_cycle
 from txnrisk.schemas import BATCH_KEY, PREDICTION, TRANSACTION
 from txnrisk.sources import registry
+from txnrisk.sources.history import read_history, store_history
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
 
 MODEL_VERSIONS = "model_versions"
@@ -205,12 +205,13 @@ def replay_daily_retrains(
     """Rebuilds the model day by day, one retraining cycle per stored batch.
 
     Cycle k treats day k as new and the undated rows plus all earlier days as
-    history. The days are archived into one history store first; the cycles'
-    fits only read it, so they run `parallelism` at a time, as Spark ML's
-    tuners fit candidate models. Versions and reports are then stored in date
-    order, so the newest version is the last day's model. Each stored report
-    marks its cycle done, and a replay restarted on the same `run_dir`
-    continues after the last finished day.
+    history. The days are archived into one history store first; the cycles
+    only read it, so they run `parallelism` at a time, as Spark ML's tuners fit
+    candidate models. Version numbers are reserved in date order before any
+    cycle starts, so the newest version is the last day's model. Each cycle
+    stores its model and then its report; the report marks the cycle done,
+    and a replay restarted on the same `run_dir` runs only the days without
+    one.
     """
     run = run_dir or workspace.fresh_dir(spark, "replay")
     store, models, reports = f"{run}/history", f"{run}/models", f"{run}/reports"
@@ -221,23 +222,20 @@ def replay_daily_retrains(
     archived = read_history(spark, store)
     # One entry per stored day: a calendar-sized list that drives the cycles.
     days = [r[0] for r in archived.select(BATCH_KEY).where(F.col(BATCH_KEY).isNotNull()).distinct().orderBy(BATCH_KEY).collect()]
-    done = {d for d in days if workspace.exists(spark, f"{reports}/day-{d}/_SUCCESS")}
-    pending = [d for d in days if d not in done]
-    if done and pending and min(pending) < max(done):
-        raise RuntimeError(f"replay under {run} has gaps; expected to continue after {max(done)}")
+    pending = [d for d in days if not workspace.exists(spark, f"{reports}/day-{d}/_SUCCESS")]
+    versions = dict(zip(pending, registry.reserve_versions(spark, models, len(pending))))
 
-    def fit(day):
+    def cycle(day):
         key = F.col(BATCH_KEY)
-        return fit_cycle(archived.where(key == day), archived.where(key.isNull() | (key < day)))
+        result = fit_cycle(archived.where(key == day), archived.where(key.isNull() | (key < day)))
+        registry.save_model(spark, result.model, models, batch_key=day, version=versions[day])
+        row = spark.createDataFrame([result.report_row()], REPORT).drop("had_model")
+        row.select(F.lit(day).alias(BATCH_KEY), "*").coalesce(1).write.mode("overwrite").parquet(
+            f"{reports}/day-{day}"
+        )
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(fit, pending))
-    for day, result in zip(pending, fits):
-        registry.save_model(spark, result.model, models, batch_key=day)
-        row = spark.createDataFrame([result.report_row()], REPORT)
-        row.select(F.lit(day).alias(BATCH_KEY), "*").drop("had_model").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{reports}/day-{day}")
+        list(pool.map(cycle, pending))
     return spark.read.option("recursiveFileLookup", "true").parquet(reports).select(
         BATCH_KEY, "history_rows", "new_rows", "train_rows", "test_rows", "auc"
     )

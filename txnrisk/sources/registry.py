@@ -78,20 +78,33 @@ def _next_version(spark: SparkSession, root: str, known: DataFrame | None) -> in
     return _stamp(nxt)
 
 
+def reserve_versions(spark: SparkSession, root: str, n: int, known: DataFrame | None = None) -> list[int]:
+    """`n` increasing version numbers above every existing one, for saves made in parallel.
+
+    The numbers fix the order of the versions before any of them is written,
+    so the last reserved number is the one `load_model` picks once it is
+    complete.
+    """
+    first = _dt.datetime.strptime(str(_next_version(spark, root, known)), "%Y%m%d%H%M%S")
+    return [_stamp(first + _dt.timedelta(seconds=i)) for i in range(n)]
+
+
 def save_model(
     spark: SparkSession,
     model: PipelineModel,
     root: str,
     known: DataFrame | None = None,
     batch_key: str | None = None,
+    version: int | None = None,
 ) -> dict:
     """Stores a fitted model as a new version that supersedes every earlier one.
 
     `known` lists versions recorded elsewhere (such as an older catalog
-    table); the new number is above all of them. Returns the new version's
-    catalog entry.
+    table); the new number is above all of them, unless `version` passes one
+    taken from `reserve_versions`. Returns the new version's catalog entry.
     """
-    version = _next_version(spark, root, known)
+    if version is None:
+        version = _next_version(spark, root, known)
     path = f"{root.rstrip('/')}/v={version}"
     if workspace.exists(spark, path):
         raise FileExistsError(f"model version {version} already exists at {path}")
