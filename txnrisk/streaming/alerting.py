@@ -4,12 +4,14 @@ Each micro-batch publishes its alerts with exactly one write, made on the
 executors; a batch with no alert writes nothing. The write is not guarded: if
 it fails, the micro-batch fails, is not committed, and runs again on restart,
 replacing whatever part of its output was written. The number of alerts of
-every micro-batch, zero included, is counted during that same write and kept
-in a small table keyed by batch id.
+every micro-batch, zero included, is counted during that same write (an
+observed metric) and recorded in a one-line marker file named after the batch
+id, which a replay of the batch overwrites.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk import workspace
 from txnrisk.functions.messages import decode, encode
 from txnrisk.operators.alerts import FRAUD_MESSAGE, flagged, to_alerts
 from txnrisk.schemas import ALERT, PREDICTION
@@ -47,18 +50,16 @@ def alert_sink(
         values = alert_values(batch, message).observe(seen, F.count(F.lit(1)).alias("n_alerts"))
         write_batch(values, sink, batch_id)
         if counts is not None:
-            n = int(seen.get["n_alerts"])
-            spark = batch.sparkSession
-            spark.createDataFrame([(int(batch_id), n)], COUNTS).coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(f"{counts.rstrip('/')}/batch={int(batch_id)}")
+            record = {"batch_id": int(batch_id), "n_alerts": int(seen.get["n_alerts"])}
+            marker = f"{counts.rstrip('/')}/batch-{int(batch_id)}.json"
+            workspace.write_text(batch.sparkSession, marker, json.dumps(record), overwrite=True)
 
     return publish
 
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
     """(batch_id, n_alerts) for every recorded micro-batch."""
-    return spark.read.schema(COUNTS).option("recursiveFileLookup", "true").parquet(counts)
+    return spark.read.schema(COUNTS).json(counts)
 
 
 def start_alerting(
