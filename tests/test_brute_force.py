@@ -100,3 +100,29 @@ def test_notifications_match_plain_python(spark, data_dir):
     got = [tuple(r) for r in messages.render_notifications_job(spark, folder, "s", "r").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert notifications.DEFAULT_SENDER and notifications.DEFAULT_RECIPIENT
+
+
+def test_outbox_dedupe_matches_plain_python(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, scale)
+        if not os.path.exists(folder):
+            continue
+        raw = pq.read_table(os.path.join(folder, "alert_messages.parquet")).to_pydict()
+        first, unkeyed = {}, []
+        for msg_id, body in zip(raw["msg_id"], raw["payload"]):
+            tid, _, _, amount, _ = decode_py(body, ALERT)
+            if amount is None or math.isnan(amount):
+                continue
+            if tid is None:
+                unkeyed.append(msg_id)
+            elif tid not in first or msg_id < first[tid][0]:
+                first[tid] = (msg_id, body)
+        got = messages.outbox_dedupe(spark, folder, "s", "r").collect()
+        keyed = sorted(r["transaction_id"] for r in got if r["transaction_id"] is not None)
+        assert keyed == sorted(first)
+        assert sum(1 for r in got if r["transaction_id"] is None) == len(unkeyed)
+        by_id = {r["transaction_id"]: r["body"] for r in got if r["transaction_id"] is not None}
+        for tid, (_, body) in first.items():
+            _, uid, mid, amount, _ = decode_py(body, ALERT)
+            assert by_id[tid].endswith(f"Amount: ${_money(amount)}")
+            assert f"User ID: {uid if uid is not None else 'unknown'}" in by_id[tid]

@@ -26,14 +26,18 @@ def distinct_transactions(df: DataFrame, key: str = "transaction_id") -> DataFra
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """For each non-null key, the row with the smallest `order`; rows with a null key all stay.
 
-    Uses `min_by` in a grouped aggregate, which combines map-side, so a hot key
-    costs one small partial row per task rather than a task of its own.
+    One grouped aggregate with `min_by`, which combines map-side, so a hot key
+    costs one small partial row per task rather than a task of its own. Rows
+    with a null key are grouped under a key of their own (a per-row id), so
+    they pass through the same single scan unchanged.
     """
     cols = df.columns
-    keyed = df.where(F.col(key).isNotNull())
-    picked = (
-        keyed.groupBy(key)
+    keyed = F.struct(F.lit(0).alias("kind"), F.col(key).cast("string").alias("k"))
+    alone = F.struct(F.lit(1).alias("kind"), F.monotonically_increasing_id().cast("string").alias("k"))
+    group = F.when(F.col(key).isNotNull(), keyed).otherwise(alone)
+    return (
+        df.withColumn("_group", group)
+        .groupBy("_group")
         .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
         .select("_row.*")
     )
-    return picked.unionByName(df.where(F.col(key).isNull()))
