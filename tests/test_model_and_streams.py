@@ -194,3 +194,48 @@ def test_invalid_rows_fail_when_asked(spark, labelled, model):
     strict, _ = score(bad, model, on_invalid="error")
     with pytest.raises(Exception):
         strict.collect()
+
+
+def test_stream_write_topic_keeps_every_value_once(spark, scratch, labelled):
+    src = Topic.directory(os.path.join(scratch, "in"))
+    _land(messages_of(spark, labelled).repartition(3), src.path)
+    _land(spark.createDataFrame([(None,)], "value binary"), src.path)
+    sink = Topic.directory(os.path.join(scratch, "out"))
+    cp = os.path.join(scratch, "cp")
+    for _ in range(2):
+        stream = read_topic(spark, src, EARLIEST, checkpoint=cp)
+        await_all([write_topic(stream, sink, checkpoint=f"{cp}/sink", trigger=AVAILABLE_NOW)])
+    got = sorted(bytes(r["value"]) for r in read_topic(spark, sink, EARLIEST, stream=False).collect())
+    want = sorted(bytes(r["value"]) for r in messages_of(spark, labelled).collect())
+    assert got == want
+    with pytest.raises(ValueError):
+        write_topic(read_topic(spark, src, EARLIEST, checkpoint=cp), sink)
+
+
+def test_fan_out_gives_each_output_its_own_progress(spark, scratch, labelled, model):
+    from txnrisk.streaming.scoring import fan_out
+
+    src = Topic.directory(os.path.join(scratch, "in"))
+    _land(messages_of(spark, labelled), src.path)
+    frames = scoring_frames(read_topic(spark, src, EARLIEST, checkpoint=os.path.join(scratch, "cp")), model)
+    outputs = {
+        "scored": (frames["scored"].select("transaction_id", "prediction"), {"path": os.path.join(scratch, "a")}),
+        "quarantine": (frames["quarantine"], {"path": os.path.join(scratch, "b")}),
+    }
+    queries = fan_out(outputs, os.path.join(scratch, "cp"), trigger=AVAILABLE_NOW)
+    await_all(queries.values())
+    assert len({q.id for q in queries.values()}) == 2
+    assert spark.read.parquet(os.path.join(scratch, "a")).count() == labelled.count()
+    assert spark.read.parquet(os.path.join(scratch, "b")).count() == len(BAD)
+
+
+def test_console_preview_runs(spark, scratch, labelled, model):
+    src = Topic.directory(os.path.join(scratch, "in"))
+    _land(messages_of(spark, labelled, bad=False).limit(5), src.path)
+    sink = Topic.directory(os.path.join(scratch, "out"))
+    qs = start_scoring(spark, src, sink, model, os.path.join(scratch, "cp"), preview=Preview(),
+                       trigger=AVAILABLE_NOW, starting=EARLIEST)
+    await_all(qs.values())
+    assert set(qs) == {"predictions", "preview"}
+    # The console rows are printed by the JVM; the query's progress shows what it showed.
+    assert sum(p["numInputRows"] for p in qs["preview"].recentProgress) == 5
