@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.features import usable_label, valid_features
 from txnrisk.schemas import FEATURES, LABEL
+from txnrisk.workspace import checkpointed
 
 VECTOR = "features"
 
@@ -94,7 +95,7 @@ def train_forest(
     """
     rows = usable_rows(df, label)
     if materialize:
-        rows = rows.checkpoint()
+        rows = checkpointed(rows)
     check_training_rows(rows, label)
     forest = RandomForestClassifier(
         featuresCol=VECTOR,

@@ -27,6 +27,7 @@ from txnrisk.operators.split import is_train_column
 from txnrisk.schemas import BATCH_KEY, LABELLED, names
 from txnrisk.sources import registry
 from txnrisk.sources.history import append_history, read_history
+from txnrisk.workspace import checkpointed
 
 REPORT = T.StructType(
     [
@@ -95,7 +96,7 @@ def fit_cycle(
     The table is checkpointed once, since counting, fitting and evaluating all
     read it. Raises `TrainingDataError` on no rows or a single class.
     """
-    table = cycle_table(new.select(*names(LABELLED)), older).checkpoint()
+    table = checkpointed(cycle_table(new.select(*names(LABELLED)), older))
     pool = table.where(F.col("usable") & (F.col("in_new") | F.lit(use_history)))
     counts = table.agg(
         F.count_if("in_history").alias("history_rows"),
@@ -141,7 +142,7 @@ def run_cycle(
     )
     # Materialize the day before its partition is replaced, so the fit below
     # never reads files that the archive step swapped.
-    new = new.select(*names(LABELLED)).dropDuplicates(["transaction_id"]).checkpoint()
+    new = checkpointed(new.select(*names(LABELLED)).dropDuplicates(["transaction_id"]))
     append_history(new, history_path, batch_key)
     fit = fit_cycle(new, older, use_history, settings)
     saved = registry.save_model(spark, fit.model, model_root, known_versions, batch_key=batch_key)

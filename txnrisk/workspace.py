@@ -15,15 +15,32 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session.
+
+    Taken from `spark.checkpoint.dir` (or a directory set on the context).
+    When neither is set, a folder under the session's warehouse directory,
+    which a cluster keeps on shared storage, becomes the checkpoint directory.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """`df` materialized in the shared checkpoint folder, its lineage cut.
+
+    Used where a table is read several times (a fit, its checks and its
+    evaluation), so that it is computed once and survives lost executors.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/txnrisk/{name}-{uuid.uuid4().hex[:12]}"
