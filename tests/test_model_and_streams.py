@@ -239,3 +239,22 @@ def test_console_preview_runs(spark, scratch, labelled, model):
     assert set(qs) == {"predictions", "preview"}
     # The console rows are printed by the JVM; the query's progress shows what it showed.
     assert sum(p["numInputRows"] for p in qs["preview"].recentProgress) == 5
+
+
+def test_one_read_scoring_equals_separate_queries(spark, scratch, labelled, model):
+    from txnrisk.streaming.scoring import start_scoring_one_read
+
+    src = Topic.directory(os.path.join(scratch, "in"), maxFilesPerTrigger="1")
+    msgs = messages_of(spark, labelled)
+    _land(msgs.repartition(3), src.path)
+    a, b = Topic.directory(os.path.join(scratch, "a")), Topic.directory(os.path.join(scratch, "b"))
+    await_all(start_scoring(spark, src, a, model, os.path.join(scratch, "cpa"), quarantine=os.path.join(scratch, "qa"),
+                            trigger=AVAILABLE_NOW, starting=EARLIEST).values())
+    await_all([start_scoring_one_read(spark, src, b, model, os.path.join(scratch, "cpb"), os.path.join(scratch, "qb"),
+                                      trigger=AVAILABLE_NOW, starting=EARLIEST)])
+    def values(t):
+        return sorted(bytes(r["value"]) for r in read_topic(spark, t, EARLIEST, stream=False).collect())
+    assert values(a) == values(b) and len(values(b)) == labelled.count()
+    qa = sorted(bytes(r["payload"]) for r in spark.read.parquet(os.path.join(scratch, "qa")).collect())
+    qb = sorted(bytes(r["payload"]) for r in spark.read.parquet(os.path.join(scratch, "qb")).collect())
+    assert qa == qb and len(qb) == len(BAD)

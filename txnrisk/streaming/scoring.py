@@ -21,7 +21,7 @@ from txnrisk.functions.messages import decode, encode
 from txnrisk.operators.alerts import to_predictions
 from txnrisk.operators.model import score
 from txnrisk.schemas import PREDICTION, TRANSACTION
-from txnrisk.sources.topics import LANDED_COLUMNS, LATEST, Topic, read_topic, write_topic
+from txnrisk.sources.topics import LATEST, Topic, read_topic, write_batch, write_topic
 from txnrisk.streaming.runs import start_sink
 
 PREVIEW_COLUMNS = ("transaction_id", "amount", "age", "prediction")
@@ -36,6 +36,15 @@ class Preview:
     options: Mapping[str, str] | None = None
 
 
+def position_columns(source: Topic) -> tuple[str, ...]:
+    """Columns that locate a message in its topic, kept with quarantined messages."""
+    if source.landed:
+        return ("msg_id",)
+    if source.is_kafka:
+        return ("topic", "partition", "offset")
+    return ()
+
+
 def scoring_frames(messages: DataFrame, model: PipelineModel, keep=()) -> dict[str, DataFrame]:
     """The three outputs of scoring a message frame (table or stream).
 
@@ -68,7 +77,7 @@ def start_scoring(
     their raw body; the optional preview shows transaction_id, amount, age
     and prediction of every scored row.
     """
-    keep = tuple(c for c in LANDED_COLUMNS if source.landed and c == "msg_id")
+    keep = position_columns(source)
     messages = read_topic(spark, source, starting, stream=True, checkpoint=checkpoint, keep=keep)
     frames = scoring_frames(messages, model, keep)
     queries = {
@@ -101,3 +110,45 @@ def fan_out(outputs: Mapping[str, tuple[DataFrame, Mapping]], checkpoint_root: s
         name: start_sink(df, f"{checkpoint_root}/{name}", trigger=trigger, **settings)
         for name, (df, settings) in outputs.items()
     }
+
+
+def start_scoring_one_read(
+    spark: SparkSession,
+    source: Topic,
+    sink: Topic,
+    model: PipelineModel,
+    checkpoint: str,
+    quarantine: str,
+    trigger: Mapping | None = None,
+    starting: str = LATEST,
+) -> StreamingQuery:
+    """Starts a scoring stream that reads each micro-batch once for both outputs.
+
+    One query instead of one per output: each micro-batch is read from the
+    topic once, kept for the two writes, and its predictions and quarantine
+    are written as that batch's folder (or Kafka messages), so a replayed
+    batch replaces its own output. The outputs then share one progress; use
+    `start_scoring` when each needs its own.
+    """
+    keep = position_columns(source)
+    messages = read_topic(spark, source, starting, stream=True, checkpoint=checkpoint, keep=keep)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            frames = scoring_frames(batch, model, keep)
+            write_batch(frames["predictions"], sink, batch_id)
+            (
+                frames["quarantine"].withColumn("batch_id", F.lit(int(batch_id)))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(quarantine)
+            )
+        finally:
+            batch.unpersist()
+
+    w = messages.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/scoring")
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
