@@ -258,3 +258,19 @@ def test_one_read_scoring_equals_separate_queries(spark, scratch, labelled, mode
     qa = sorted(bytes(r["payload"]) for r in spark.read.parquet(os.path.join(scratch, "qa")).collect())
     qb = sorted(bytes(r["payload"]) for r in spark.read.parquet(os.path.join(scratch, "qb")).collect())
     assert qa == qb and len(qb) == len(BAD)
+
+
+def test_text_topics_carry_json_lines_through_the_chain(spark, scratch, labelled, model):
+    src = Topic.text_directory(os.path.join(scratch, "txns"))
+    write_topic(messages_of(spark, labelled, bad=False), src)
+    preds = Topic.text_directory(os.path.join(scratch, "preds"))
+    qs = start_scoring(spark, src, preds, model, os.path.join(scratch, "cp1"), trigger=AVAILABLE_NOW, starting=EARLIEST)
+    await_all(qs.values())
+    lines = read_topic(spark, preds, EARLIEST, stream=False)
+    assert lines.count() == labelled.count()
+    alerts = Topic.text_directory(os.path.join(scratch, "alerts"))
+    await_all([start_alerting(spark, preds, alerts, os.path.join(scratch, "cp2"), trigger=AVAILABLE_NOW, starting=EARLIEST)])
+    decoded = decode(read_topic(spark, alerts, EARLIEST, stream=False), ALERT)
+    assert decoded.count() == labelled.where("is_fraud = 1").count()
+    raw_files = [f for root, _, fs in os.walk(alerts.path) for f in fs if f.startswith("part-")]
+    assert raw_files and all(not f.endswith(".parquet") for f in raw_files)

@@ -1,8 +1,10 @@
 """Message topics as tables and streams.
 
-A topic is either a Kafka topic or a folder of Parquet files; both read as a
-table with a binary `value` column, one row per message, and both are written
-from a `value` column of text or bytes. A landed topic is a table that already
+A topic is a Kafka topic, a folder of Parquet files, or a folder of text
+files with one message per line (JSON lines, for other tools); all read as a
+table with a binary `value` column, one row per message, and all are written
+from a `value` column of text or bytes. A text topic can only carry messages
+without line breaks, which holds for every message this library encodes. A landed topic is a table that already
 holds received messages with their ids and the body under `payload`.
 
 File topics keep each message once: a streaming write goes through Spark's
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from txnrisk import workspace
 from txnrisk.schemas import LANDED_MESSAGE, TOPIC_MESSAGE
 
+TEXT = "text"
 EARLIEST = "earliest"
 LATEST = "latest"
 _START_MARKER = "txnrisk-start.json"
@@ -51,6 +54,11 @@ class Topic:
     def directory(cls, path: str, name: str | None = None, **options: str) -> "Topic":
         return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path, options=options)
 
+    @classmethod
+    def text_directory(cls, path: str, name: str | None = None, **options: str) -> "Topic":
+        """A folder of text files holding one message per line."""
+        return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path, format=TEXT, options=options)
+
     @classmethod
     def landed_table(cls, path: str, name: str | None = None, **options: str) -> "Topic":
         """A table of received messages: msg_id, partition, offset, time, key, payload."""
@@ -138,6 +146,16 @@ def read_topic(
         raw = reader.format("kafka").options(**kafka_read_options(topic, starting, stream)).load()
         return raw.select(*keep, F.col("value"))
 
+    if topic.format == TEXT:
+        reader = spark.readStream if stream else spark.read
+        reader = reader.options(**topic.options).option("recursiveFileLookup", "true")
+        if not stream and not workspace.exists(spark, topic.path):
+            return spark.createDataFrame([], TOPIC_MESSAGE).select(*keep, "value")
+        raw = reader.format(TEXT).load(topic.path)
+        if stream:
+            raw = _start_point(spark, raw, starting, checkpoint)
+        return raw.select(*keep, F.col("value").cast("binary").alias("value"))
+
     schema = LANDED_MESSAGE if topic.landed else TOPIC_MESSAGE
     if stream:
         reader = spark.readStream.schema(schema).options(**topic.options)
@@ -157,9 +175,10 @@ def read_topic(
     return raw.select(*keep, F.col(topic.value_column).alias("value"))
 
 
-def _values(df: DataFrame) -> DataFrame:
-    """Non-null message values as bytes; a null value is not a message."""
-    return df.where(F.col("value").isNotNull()).select(F.col("value").cast("binary").alias("value"))
+def _values(df: DataFrame, topic: Topic | None = None) -> DataFrame:
+    """Non-null message values, as bytes (text for a text topic); a null value is not a message."""
+    kind = "string" if topic is not None and topic.format == TEXT else "binary"
+    return df.where(F.col("value").isNotNull()).select(F.col("value").cast(kind).alias("value"))
 
 
 def write_topic(
@@ -174,7 +193,7 @@ def write_topic(
     A streaming frame starts a query (returned) that keeps its progress in
     `checkpoint`; a batch frame is written at once and None is returned.
     """
-    out = _values(df)
+    out = _values(df, topic)
     if out.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming write needs a checkpoint")
@@ -201,7 +220,7 @@ def write_batch(df: DataFrame, topic: Topic, batch_id: int) -> None:
     messages once; an empty batch writes nothing. Kafka delivery is at least
     once.
     """
-    out = _values(df)
+    out = _values(df, topic)
     if topic.is_kafka:
         out.write.format("kafka").options(**kafka_write_options(topic)).save()
         return
