@@ -133,3 +133,10 @@ def test_one_class_fails_and_keeps_previous_model(spark, scratch, separable):
 
 def test_labelled_columns_order():
     assert names(LABELLED)[-1] == "is_fraud" and names(HISTORY)[-1] == "batch_key"
+
+
+def test_seed_changes_the_synthetic_rows(spark):
+    a = synthesize(spark, 50, "2025-07-01")
+    b = synthesize(spark, 50, "2025-07-01", seed=7)
+    assert rows(a) != rows(b)
+    assert rows(b) == rows(synthesize(spark, 50, "2025-07-01", seed=7))

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.hashing import bucket
+from txnrisk.functions.hashing import SEED, bucket
 
 BASE_RISK_PCT = 1
 
@@ -64,12 +64,14 @@ def with_risk_score(df: DataFrame, rules=None) -> DataFrame:
     return df.withColumn("risk_pct", risk_pct_column(rules))
 
 
-def fraud_label_column(risk_pct: Column | str = "risk_pct", key: Column | str = "transaction_id") -> Column:
+def fraud_label_column(
+    risk_pct: Column | str = "risk_pct", key: Column | str = "transaction_id", seed: int = SEED
+) -> Column:
     """1 when h('label', key) mod 100 falls below the risk percentage, else 0."""
     risk_pct = F.col(risk_pct) if isinstance(risk_pct, str) else risk_pct
-    return (bucket("label", key, 100) < risk_pct).cast("int")
+    return (bucket("label", key, 100, seed) < risk_pct).cast("int")
 
 
-def with_label(df: DataFrame, key: str = "transaction_id", rules=None) -> DataFrame:
-    """Adds `risk_pct` and a freshly drawn `is_fraud`, reproducible from the key."""
-    return with_risk_score(df, rules).withColumn("is_fraud", fraud_label_column("risk_pct", key))
+def with_label(df: DataFrame, key: str = "transaction_id", rules=None, seed: int = SEED) -> DataFrame:
+    """Adds `risk_pct` and a freshly drawn `is_fraud`, reproducible from the key and seed."""
+    return with_risk_score(df, rules).withColumn("is_fraud", fraud_label_column("risk_pct", key, seed))

@@ -90,17 +90,24 @@ def start_scoring(
             frames["quarantine"], f"{checkpoint}/quarantine", "parquet", quarantine, trigger
         )
     if preview is not None:
-        queries["preview"] = start_sink(
-            frames["scored"].select(*PREVIEW_COLUMNS),
-            f"{checkpoint}/preview",
-            preview.format,
-            preview.path,
-            trigger,
-            preview.options,
-        )
+        queries["preview"] = start_preview(frames["scored"], f"{checkpoint}/preview", preview, trigger)
     return queries
 
 
+def start_preview(
+    scored: DataFrame, checkpoint: str, preview: Preview = Preview(), trigger: Mapping | None = None
+) -> StreamingQuery:
+    """Shows transaction_id, amount, age and prediction of every scored micro-batch.
+
+    The console shows the first rows of each batch on the driver; a table
+    format keeps all of them. It is a query of its own, so it never holds
+    back the predictions.
+    """
+    return start_sink(
+        scored.select(*PREVIEW_COLUMNS), checkpoint, preview.format, preview.path, trigger, preview.options
+    )
+
+
 def fan_out(outputs: Mapping[str, tuple[DataFrame, Mapping]], checkpoint_root: str, trigger=None):
     """Starts one query per named output of a stream, each with its own checkpoint.
 
