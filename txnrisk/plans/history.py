@@ -49,16 +49,31 @@ def history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_history(spark, sf_dir)
 
 
+def repeated_batch_key(history: DataFrame):
+    """The latest day whose stored rows repeat a transaction (a day appended more than
+    once), or the latest day when none does."""
+    per_day = history.where(F.col(BATCH_KEY).isNotNull()).groupBy(BATCH_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("ids")
+    )
+    row = per_day.agg(
+        F.max(F.when(F.col("rows") > F.col("ids"), F.col(BATCH_KEY))).alias("repeated"),
+        F.max(BATCH_KEY).alias("latest"),
+    ).first()
+    return row["repeated"] or row["latest"]
+
+
 def history_append(spark: SparkSession, sf_dir: str, batch_key: str | None = None) -> DataFrame:
-    """Appends the batch of `batch_key` (default the latest) to a copy of history.
+    """Stores the batch of `batch_key` again into a copy of history, as a retried append would.
 
     The new batch is the distinct stored rows of that day; it replaces its
     own partition, so a doubled day ends up once and other days keep their
-    rows and repeats. Returns the history read back after the append.
+    rows and repeats. By default the day is the latest one that was appended
+    more than once (else the latest day), which the append repairs. Returns
+    the history read back after the append.
     """
     history = stored_history(spark, sf_dir)
     if batch_key is None:
-        batch_key = history.agg(F.max(BATCH_KEY)).first()[0]
+        batch_key = repeated_batch_key(history)
     store = copy_to_store(spark, sf_dir, "history-append")
     new, _ = split_history(history, F.lit(batch_key))
     append_history(new.distinct(), store, batch_key)
@@ -213,10 +228,14 @@ SELECT * EXCLUDE (batch_key) FROM txn_history
 WHERE batch_key IS DISTINCT FROM (SELECT max(batch_key) FROM txn_history)
 """
 
-HISTORY_APPEND_SQL = """
-SELECT * FROM txn_history WHERE batch_key IS DISTINCT FROM (SELECT max(batch_key) FROM txn_history)
+_REPEATED_DAY = """(SELECT coalesce(max(batch_key) FILTER (WHERE n > d), max(batch_key)) FROM (
+  SELECT batch_key, count(*) AS n, count(DISTINCT transaction_id) AS d
+  FROM txn_history WHERE batch_key IS NOT NULL GROUP BY batch_key))"""
+
+HISTORY_APPEND_SQL = f"""
+SELECT * FROM txn_history WHERE batch_key IS DISTINCT FROM {_REPEATED_DAY}
 UNION ALL
-SELECT DISTINCT * FROM txn_history WHERE batch_key = (SELECT max(batch_key) FROM txn_history)
+SELECT DISTINCT * FROM txn_history WHERE batch_key = {_REPEATED_DAY}
 """
 
 HISTORY_REPAIR_DUPLICATES_SQL = "SELECT DISTINCT * FROM txn_history"
