@@ -83,15 +83,24 @@ def training_set(new: DataFrame, history: DataFrame | None, use_history: bool =
 def repair_history(spark: SparkSession, path: str, staging: str) -> DataFrame:
     """Rewrites a history so that every stored transaction appears once.
 
-    Repeats of one transaction are identical rows, so any copy may stay. The
-    repaired table is first written to `staging` (a fresh folder) and then
-    replaces the store, so the store is never read and written by one job.
+    Repeats of one transaction are identical rows (day included), so any copy
+    may stay and every day keeps at least one row. The repaired table is
+    first written to `staging` (a fresh folder), then each day's partition of
+    the store is replaced from it by dynamic partition overwrite; the store is
+    never read and written by one job, and a failure part way leaves every day
+    either as it was or repaired, never missing.
     """
     stored = read_history(spark, path)
     stored.dropDuplicates(["transaction_id"]).write.mode("errorifexists").partitionBy(
         BATCH_KEY
     ).parquet(staging)
-    spark.read.schema(HISTORY).parquet(staging).select(*names(HISTORY)).write.mode(
-        "overwrite"
-    ).partitionBy(BATCH_KEY).parquet(path)
+    (
+        spark.read.schema(HISTORY)
+        .parquet(staging)
+        .select(*names(HISTORY))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_KEY)
+        .parquet(path)
+    )
     return read_history(spark, path)
