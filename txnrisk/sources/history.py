@@ -83,9 +83,12 @@ def training_set(new: DataFrame, history: DataFrame | None, use_history: bool =
 def repair_history(spark: SparkSession, path: str, staging: str) -> DataFrame:
     """Rewrites a history so that every stored transaction appears once.
 
-    Repeats of one transaction are identical rows, so any copy may stay. The
-    repaired table is first written to `staging` (a fresh folder) and then
-    replaces the store, so the store is never read and written by one job.
+    Repeats of one transaction are identical rows, so any copy may stay, even
+    when the copies sit under different days. The repaired table is first
+    written to `staging` (a fresh folder) and then replaces the whole store,
+    so the store is never read and written by one job; until the replacement
+    has finished, `staging` holds the complete repaired history to restore
+    from.
     """
     stored = read_history(spark, path)
     stored.dropDuplicates(["transaction_id"]).write.mode("errorifexists").partitionBy(
