@@ -140,3 +140,15 @@ def test_seed_changes_the_synthetic_rows(spark):
     b = synthesize(spark, 50, "2025-07-01", seed=7)
     assert rows(a) != rows(b)
     assert rows(b) == rows(synthesize(spark, 50, "2025-07-01", seed=7))
+
+
+def test_files_per_day_bounds_the_files_of_each_day(spark, scratch):
+    path = os.path.join(scratch, "hist")
+    days = synthesize(spark, 600, "2025-08-01").unionByName(synthesize(spark, 300, "2025-08-02")).repartition(9)
+    store_history(days, path, files_per_day=3)
+    for day in ("2025-08-01", "2025-08-02"):
+        files = [f for f in os.listdir(os.path.join(path, f"batch_key={day}")) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
+    assert rows(read_history(spark, path)) == rows(days)
+    append_history(synthesize(spark, 200, "2025-08-02"), path, "2025-08-02", files_per_day=2)
+    assert read_history(spark, path).where("batch_key = '2025-08-02'").count() == 200

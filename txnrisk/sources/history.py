@@ -36,12 +36,27 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def store_history(df: DataFrame, path: str) -> None:
+def _spread(df: DataFrame, files_per_day: int | None) -> DataFrame:
+    """Lays rows out as `files_per_day` tasks per day, split by a hash of the transaction.
+
+    Without it, every task writes a file for every day it holds (many small
+    files at scale); by day alone, a day holding a large share of the rows
+    would land in one task. Hashing the transaction within the day bounds
+    both.
+    """
+    if not files_per_day:
+        return df
+    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))
+    return df.repartition(F.col(BATCH_KEY), spread)
+
+
+def store_history(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
     """Writes a whole history table as a new store partitioned by batch day."""
-    df.select(*names(HISTORY)).write.mode("errorifexists").partitionBy(BATCH_KEY).parquet(path)
+    out = _spread(df.select(*names(HISTORY)), files_per_day)
+    out.write.mode("errorifexists").partitionBy(BATCH_KEY).parquet(path)
 
 
-def append_history(df: DataFrame, path: str, batch_key: str) -> bool:
+def append_history(df: DataFrame, path: str, batch_key: str, files_per_day: int | None = None) -> bool:
     """Stores a labelled batch as the partition of `batch_key`, replacing it.
 
     Other partitions are left as they are, so running the same batch again
@@ -52,7 +67,8 @@ def append_history(df: DataFrame, path: str, batch_key: str) -> bool:
     if batch.isEmpty():
         return False
     (
-        batch.write.mode("overwrite")
+        _spread(batch, files_per_day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_KEY)
         .parquet(path)
