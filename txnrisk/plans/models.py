@@ -221,7 +221,8 @@ def replay_daily_retrains(
         store_history(history.where(F.col(BATCH_KEY).isNull()).unionByName(dated), store)
     archived = read_history(spark, store)
     # One entry per stored day: a calendar-sized list that drives the cycles.
-    days = [r[0] for r in archived.select(BATCH_KEY).where(F.col(BATCH_KEY).isNotNull()).distinct().orderBy(BATCH_KEY).collect()]
+    stored_days = archived.select(BATCH_KEY).where(F.col(BATCH_KEY).isNotNull()).distinct()
+    days = [r[0] for r in stored_days.orderBy(BATCH_KEY).collect()]
     pending = [d for d in days if not workspace.exists(spark, f"{reports}/day-{d}/_SUCCESS")]
     versions = dict(zip(pending, registry.reserve_versions(spark, models, len(pending))))
 
