@@ -25,6 +25,11 @@ from txnrisk.operators.alerts import FRAUD_MESSAGE, flagged, to_alerts
 from txnrisk.schemas import ALERT, PREDICTION
 from txnrisk.sources.topics import LATEST, Topic, read_topic, write_batch
 
+# The prediction fields an alert needs; the parser skips the others.
+ALERT_INPUT = T.StructType(
+    [f for f in PREDICTION.fields if f.name in ("transaction_id", "user_id", "merchant_id", "amount", "prediction")]
+)
+
 COUNTS = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("n_alerts", T.LongType())]
 )
@@ -78,7 +83,7 @@ def start_alerting(
     delivery to another system; it must do its own single write.
     """
     messages = read_topic(spark, source, starting, stream=True, checkpoint=checkpoint)
-    predictions = decode(messages, PREDICTION)
+    predictions = decode(messages, ALERT_INPUT)
     w = predictions.writeStream.foreachBatch(publish or alert_sink(sink, counts)).option(
         "checkpointLocation", checkpoint
     )
