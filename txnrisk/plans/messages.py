@@ -17,7 +17,7 @@ from txnrisk.functions.messages import decode, decode_column, encode, message_te
 from txnrisk.operators.alerts import FRAUD_MESSAGE, flagged, render_notifications, to_alerts
 from txnrisk.operators.dedupe import distinct_transactions, drop_replayed, first_per_key
 from txnrisk.operators.model import select_features
-from txnrisk.schemas import ALERT, FEATURES, PREDICTION, TRANSACTION
+from txnrisk.schemas import ALERT, FEATURE_RECORD, FEATURES, PREDICTION, TRANSACTION
 
 DOUBLE_FEATURES = ("amount", "location_score", "device_score")
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
@@ -128,13 +128,14 @@ def drop_replayed_messages(spark: SparkSession, sf_dir: str, table: str = TXN_ME
 
 def feature_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """msg_id and the seven model inputs of every decoded transaction message."""
-    return select_features(decoded_transactions(spark, sf_dir), keep=("msg_id",))
+    raw = landed(spark, sf_dir, TXN_MESSAGES)
+    return select_features(decode(raw, FEATURE_RECORD, "payload", keep=("msg_id",)), keep=("msg_id",))
 
 
 def quarantine_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Transaction messages that cannot be scored, with their raw payload."""
     raw = landed(spark, sf_dir, TXN_MESSAGES)
-    decoded = decode(raw, TRANSACTION, "payload", keep=("msg_id", "payload"))
+    decoded = decode(raw, FEATURE_RECORD, "payload", keep=("msg_id", "payload"))
     return decoded.where(~valid_features()).select("msg_id", "payload")
 
 

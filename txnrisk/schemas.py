@@ -46,6 +46,9 @@ FEATURES = (
     "is_proxy",
 )
 
+# Only the model inputs, for jobs that need nothing else from a message.
+FEATURE_RECORD = T.StructType([f for f in TRANSACTION.fields if f.name in FEATURES])
+
 # A published prediction: the first nine transaction fields and the predicted class.
 PREDICTION = T.StructType(TRANSACTION.fields[:9] + [T.StructField("prediction", T.IntegerType())])
 
