@@ -217,8 +217,7 @@ def replay_daily_retrains(
     store, models, reports = f"{run}/history", f"{run}/models", f"{run}/reports"
     history = stored_history(spark, sf_dir)
     if not workspace.exists(spark, f"{store}/_SUCCESS"):
-        dated = history.where(F.col(BATCH_KEY).isNotNull()).dropDuplicates(["transaction_id", BATCH_KEY])
-        store_history(history.where(F.col(BATCH_KEY).isNull()).unionByName(dated), store)
+        store_history(history.dropDuplicates(["transaction_id", BATCH_KEY]), store)
     archived = read_history(spark, store)
     # One entry per stored day: a calendar-sized list that drives the cycles.
     stored_days = archived.select(BATCH_KEY).where(F.col(BATCH_KEY).isNotNull()).distinct()
@@ -228,7 +227,11 @@ def replay_daily_retrains(
 
     def cycle(day):
         key = F.col(BATCH_KEY)
-        result = fit_cycle(archived.where(key == day), archived.where(key.isNull() | (key < day)))
+        # The archive holds each transaction once (copies are identical rows,
+        # day included, and were dropped per day), so only the day is deduplicated.
+        result = fit_cycle(
+            archived.where(key == day), archived.where(key.isNull() | (key < day)), history_distinct=True
+        )
         registry.save_model(spark, result.model, models, batch_key=day, version=versions[day])
         row = spark.createDataFrame([result.report_row()], REPORT).drop("had_model")
         row.select(F.lit(day).alias(BATCH_KEY), "*").coalesce(1).write.mode("overwrite").parquet(

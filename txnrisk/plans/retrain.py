@@ -49,6 +49,15 @@ def has_complete_model(spark: SparkSession, model_root: str, known: DataFrame |
     return not versions.where(F.col("complete")).isEmpty()
 
 
+# Most new-day ids sent whole to every task when history is matched against
+# them; a larger day is matched with a sort-merge join instead.
+BROADCAST_IDS_MAX = 1_000_000
+
+
+def _with_sides(table: DataFrame) -> DataFrame:
+    return table.withColumns({"usable": valid_features() & usable_label(), "is_train": is_train_column()})
+
+
 def cycle_table(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """One row per distinct transaction id with where it came from and its side.
 
@@ -64,10 +73,30 @@ def cycle_table(new: DataFrame, history: DataFrame | None) -> DataFrame:
         # Copies of one id are identical rows; keep the new day's when both exist.
         F.max_by(F.struct(*[c for c in cols if c != "transaction_id"]), F.col("_new")).alias("_row"),
     )
-    table = per_id.select("transaction_id", "_row.*", "in_new", "in_history")
-    return table.withColumns(
-        {"usable": valid_features() & usable_label(), "is_train": is_train_column()}
-    )
+    return _with_sides(per_id.select("transaction_id", "_row.*", "in_new", "in_history"))
+
+
+def cycle_table_distinct_history(new: DataFrame, history: DataFrame, new_ids: int) -> DataFrame:
+    """`cycle_table` for a history that already holds each transaction once.
+
+    Only the new day is deduplicated. History rows whose id the new day
+    repeats are dropped with an anti-join, and the new day's rows are marked
+    by a semi-join; both match history against the day's ids, which are
+    broadcast when the day has at most `BROADCAST_IDS_MAX` of them (`new_ids`),
+    so history is scanned without being shuffled. Larger days use a
+    sort-merge join.
+    """
+    cols = names(LABELLED)
+    day = new.select(*cols).dropDuplicates(["transaction_id"])
+    ids = day.select("transaction_id")
+    if new_ids <= BROADCAST_IDS_MAX:
+        ids = F.broadcast(ids)
+    older = history.select(*cols).join(ids, "transaction_id", "left_anti")
+    repeated = history.select("transaction_id").join(ids, "transaction_id", "left_semi")
+    marked = day.join(repeated.withColumn("in_history", F.lit(True)), "transaction_id", "left")
+    fresh = marked.select(*cols, F.lit(True).alias("in_new"), F.coalesce("in_history", F.lit(False)).alias("in_history"))
+    kept = older.select(*cols, F.lit(False).alias("in_new"), F.lit(True).alias("in_history"))
+    return _with_sides(fresh.unionByName(kept))
 
 
 @dataclass
@@ -90,13 +119,21 @@ def fit_cycle(
     older: DataFrame | None,
     use_history: bool = True,
     settings: ForestSettings = ForestSettings(),
+    history_distinct: bool = False,
 ) -> CycleFit:
     """Builds a cycle's training table, fits the forest and measures it on held-out rows.
 
     The table is checkpointed once, since counting, fitting and evaluating all
-    read it. Raises `TrainingDataError` on no rows or a single class.
+    read it. With `history_distinct`, `older` is known to hold each
+    transaction once and only the new day is deduplicated. Raises
+    `TrainingDataError` on no rows or a single class.
     """
-    table = checkpointed(cycle_table(new.select(*names(LABELLED)), older))
+    if history_distinct and older is not None:
+        day = checkpointed(new.select(*names(LABELLED)))
+        table = cycle_table_distinct_history(day, older, day.count())
+    else:
+        table = cycle_table(new.select(*names(LABELLED)), older)
+    table = checkpointed(table)
     pool = table.where(F.col("usable") & (F.col("in_new") | F.lit(use_history)))
     counts = table.agg(
         F.count_if("in_history").alias("history_rows"),
