@@ -174,3 +174,12 @@ def test_distinct_history_table_equals_the_general_one(spark, monkeypatch):
         assert rows(slow.select(*sorted(slow.columns))) == rows(general.select(*sorted(general.columns)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_batch_of_zero_rows_writes_nothing(spark, sf_small):
+    from txnrisk.plans.history import daily_training_batch, stored_history
+
+    assert daily_training_batch(spark, sf_small, batch_key="2031-01-01", n=0).count() == 0
+    made = daily_training_batch(spark, sf_small, batch_key="2031-01-02", n=500)
+    assert made.count() == 500 and made.select("transaction_id").distinct().count() == 500
+    assert stored_history(spark, sf_small).where("batch_key = '2031-01-02'").count() == 0
