@@ -274,3 +274,12 @@ def test_text_topics_carry_json_lines_through_the_chain(spark, scratch, labelled
     assert decoded.count() == labelled.where("is_fraud = 1").count()
     raw_files = [f for root, _, fs in os.walk(alerts.path) for f in fs if f.startswith("part-")]
     assert raw_files and all(not f.endswith(".parquet") for f in raw_files)
+
+
+def test_alert_counts_of_an_empty_topic(spark, scratch):
+    src = Topic.directory(os.path.join(scratch, "preds"))
+    os.makedirs(src.path)
+    q = start_alerting(spark, src, Topic.directory(os.path.join(scratch, "alerts")), os.path.join(scratch, "cp"),
+                       counts=os.path.join(scratch, "counts"), trigger=AVAILABLE_NOW, starting=EARLIEST)
+    await_all([q])
+    assert read_counts(spark, os.path.join(scratch, "counts")).count() == 0

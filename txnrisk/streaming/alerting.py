@@ -63,7 +63,9 @@ def alert_sink(
 
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """(batch_id, n_alerts) for every recorded micro-batch."""
+    """(batch_id, n_alerts) for every recorded micro-batch; no rows before the first batch."""
+    if not workspace.exists(spark, counts):
+        return spark.createDataFrame([], COUNTS)
     return spark.read.schema(COUNTS).json(counts)
 
 
