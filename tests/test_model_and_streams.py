@@ -283,3 +283,14 @@ def test_alert_counts_of_an_empty_topic(spark, scratch):
                        counts=os.path.join(scratch, "counts"), trigger=AVAILABLE_NOW, starting=EARLIEST)
     await_all([q])
     assert read_counts(spark, os.path.join(scratch, "counts")).count() == 0
+
+
+def test_kafka_write_options_and_starting_check(spark, scratch):
+    from txnrisk.sources.topics import kafka_write_options
+
+    t = Topic.kafka("alerts", "broker:9092")
+    assert kafka_write_options(t) == {"topic": "alerts", "kafka.bootstrap.servers": "broker:9092"}
+    with pytest.raises(ValueError):
+        read_topic(spark, Topic.directory(os.path.join(scratch, "x")), "beginning")
+    with pytest.raises(ValueError):
+        read_topic(spark, Topic.directory(os.path.join(scratch, "x")), "latest")  # no checkpoint to fix the start

@@ -146,6 +146,8 @@ def read_topic(
         raw = reader.format("kafka").options(**kafka_read_options(topic, starting, stream)).load()
         return raw.select(*keep, F.col("value"))
 
+    if stream and starting == LATEST and checkpoint is None:
+        raise ValueError("a file topic read from 'latest' needs the reader's checkpoint")
     if topic.format == TEXT:
         reader = spark.readStream if stream else spark.read
         reader = reader.options(**topic.options).option("recursiveFileLookup", "true")
