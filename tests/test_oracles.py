@@ -37,3 +37,16 @@ def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
     if not os.path.exists(odd):
         pytest.skip("no odd-row tables next to the scales")
     assert spark_rows(job(spark, odd)) == sql_rows(duck(odd), sql)
+
+
+def test_union_without_history_and_counts_for_a_given_day(spark, sf_mid):
+    con = duck(sf_mid)
+    got = spark_rows(history.history_union(spark, sf_mid, batch_key="2025-03-12", use_history=False))
+    want = sql_rows(con, "SELECT * EXCLUDE (batch_key) FROM txn_history WHERE batch_key = '2025-03-12'")
+    assert got == want and len(got) > 0
+    counts = spark_rows(history.history_counts(spark, sf_mid, batch_key="2025-03-12"))
+    assert counts == sql_rows(
+        con,
+        "SELECT count(*) FILTER (WHERE batch_key IS DISTINCT FROM '2025-03-12'), "
+        "count(*) FILTER (WHERE batch_key = '2025-03-12') FROM txn_history",
+    )
