@@ -50,3 +50,27 @@ def test_union_without_history_and_counts_for_a_given_day(spark, sf_mid):
         "SELECT count(*) FILTER (WHERE batch_key IS DISTINCT FROM '2025-03-12'), "
         "count(*) FILTER (WHERE batch_key = '2025-03-12') FROM txn_history",
     )
+
+
+def test_retrain_cycle_counts_match_sql(spark, sf_mid):
+    from txnrisk.plans.history import _h
+
+    report = models.retrain_cycle(spark, sf_mid, new_key="2025-03-12").first()
+    usable = (
+        "amount IS NOT NULL AND NOT isnan(amount) AND location_score IS NOT NULL AND NOT isnan(location_score)"
+        " AND transaction_hour IS NOT NULL AND device_score IS NOT NULL AND NOT isnan(device_score)"
+        " AND is_international IS NOT NULL AND has_vpn IS NOT NULL AND is_proxy IS NOT NULL AND is_fraud IN (0, 1)"
+    )
+    (want,) = sql_rows(
+        duck(sf_mid),
+        f"""
+        SELECT count(DISTINCT transaction_id) FILTER (WHERE batch_key IS DISTINCT FROM '2025-03-12'),
+               count(DISTINCT transaction_id) FILTER (WHERE batch_key = '2025-03-12'),
+               count(DISTINCT transaction_id) FILTER (WHERE {usable} AND {_h('split')} % 100 < 80),
+               count(DISTINCT transaction_id) FILTER (WHERE {usable} AND {_h('split')} % 100 >= 80)
+        FROM txn_history
+        """,
+    )
+    assert (report["history_rows"], report["new_rows"], report["train_rows"], report["test_rows"]) == want
+    assert report["had_model"] is True
+    assert 0.62 <= report["auc"] <= 0.76
