@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.tables import stored
 from txnrisk.workspace import read_table
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 RANGE_BYTES = 1 << 23  # bytes of text for each key range
 STEPS = 4  # probability ratios are told apart by this many steps per doubling when learning weights
 ROUNDS = 60  # of expectation-maximisation
@@ -33,7 +33,7 @@ END = b"\n"  # ends every text; no word contains it
 _ODD, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(1)  # pairs have odd keys, words even ones
 BLOCK_SCHEMA = "block string, part string, tokens long, ids binary, ends binary, words binary, hashes binary"
 REQUEST_SCHEMA = "range int, block string, part string, keys binary, counts binary"
-ANSWER_SCHEMA = "block string, range int, known long, total binary, kept binary"
+ANSWER_SCHEMA = "block string, range int, known long, size long, total binary, kept binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -91,6 +91,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([block.row()], BLOCK_SCHEMA)
 
 
+def _squeeze(counts: np.ndarray) -> bytes:
+    """Counts as one byte each, most being small; larger ones follow in full."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return small.tobytes() + counts[small == 255].astype("<i8").tobytes()
+
+
+def _expand(data: bytes, size: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, size).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, "<i8", offset=size)
+    return counts
+
+
 def _keys(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct keys in order, how often each occurs, and every token's word and pair among them."""
     single = hashes & ~_PAIR
@@ -119,8 +131,8 @@ def _ask(bits: int):
                 keys, counts, _, _ = _keys(*_arrays(row))
                 limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
                 cuts = np.searchsorted(keys, limits)
-                for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts.astype(np.uint32), cuts))):
-                    learnt = None if row["part"] == "new" else c.tobytes()
+                for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
+                    learnt = None if row["part"] == "new" else _squeeze(c)
                     yield _batch([(i, row["block"], row["part"], k.tobytes(), learnt)], REQUEST_SCHEMA)
 
     return ask
@@ -138,12 +150,12 @@ def _answer(table: pa.Table) -> pa.Table:
     kept, deleted = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
     for row, own in zip(rows, at):
         if row["counts"] is not None:
-            (deleted if row["part"] == "deleted" else kept)[own] += np.frombuffer(row["counts"], np.uint32)
+            (deleted if row["part"] == "deleted" else kept)[own] += _expand(row["counts"], len(own))
     total = kept + deleted
     known = int(((total > 0) & (distinct & _PAIR == 0)).sum())
     out = [
-        (row["block"], row["range"], known if i == 0 else 0, total[own].tobytes(),
-         kept[own].tobytes() if row["part"] == "deleted" else None)
+        (row["block"], row["range"], known if i == 0 else 0, len(own), _squeeze(total[own]),
+         _squeeze(kept[own]) if row["part"] == "deleted" else None)
         for i, (row, own) in enumerate(zip(rows, at))
     ]
     return pa.Table.from_batches([_batch(out, ANSWER_SCHEMA)])
@@ -153,8 +165,8 @@ def _estimates(row: dict, answers: pa.Table, column: str, tokens: int, known: in
     """For every token of a block: its count, its context's bucket, and the three estimates."""
     words, hashes = _arrays(row)
     _, _, word_at, pair_at = _keys(words, hashes)
-    parts = sorted(zip(answers.column("range").to_pylist(), answers.column(column).to_pylist()))
-    counts = np.frombuffer(b"".join(part for _, part in parts), np.int64)
+    parts = answers.select(["range", "size", column]).sort_by("range").to_pylist()
+    counts = np.concatenate([_expand(part[column], part["size"]) for part in parts])
     count, pair = counts[word_at], counts[pair_at]
     ended = counts[word_at[-1]]  # the last token of a block is an end
     context = np.append(ended, count[:-1])
