@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from txnrisk.llm.wordsplit import TextEncoder
 from txnrisk.workspace import fresh_dir, read_table
 
 END_OF_DOCUMENT = 2
-TEXTS_AT_ONCE = 500  # texts whose new words are encoded in one call
+CHARS_AT_ONCE = 1 << 20  # texts are encoded together until they are so long
 ROW_GROUP = 1_000  # rows between index entries: documents are long rows
 # part: the file's place in the order; part_start: ids before this document in its file
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
@@ -56,12 +57,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder, encode_many = _encoder(vocabulary)
         part, start, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
+        for batch in filter(len, batches):
+            lengths = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy())
+            for group in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(lengths // CHARS_AT_ONCE)) + 1):
+                rows = batch.slice(group[0], len(group))
                 texts = [text or "" for text in rows.column(1).to_pylist()]
-                encoder.learn(texts, encode_many)
-                ids = [encoder.encode(text) + end for text in texts]
+                ids = [i + end for i in encoder.encode_all(texts, encode_many)]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 ends = np.cumsum(sizes)
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import regex
 
@@ -54,16 +55,22 @@ class TextEncoder:
         parts = self.special.split(text)
         return b"".join(self.special_ids.get(part) or self._encode_part(part) for part in parts)
 
-    def learn(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> None:
-        """Encodes the pieces of `texts` that are not cached yet in one call, faster than one by one."""
-        new = {piece for text in texts for piece in text.split(" ")[1:]}.difference(self.pieces)
+    def encode_all(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """Encodes texts together: pieces not cached yet go through one call, faster than one by one."""
+        split = [text.split(" ") for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.pieces)
         new = [p for p in new if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
         if len(self.pieces) + len(new) > CACHED_WORDS:
-            self.pieces.clear()
+            self.pieces.clear()  # the others come back one by one
         self.pieces.update(zip(new, encode_many([" " + piece for piece in new])))
+        special = self.special.search if self.special else lambda text: None
+        return [self.encode(t) if special(t) else self._join(t, parts) for t, parts in zip(texts, split)]
 
     def _encode_part(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
+        return self._join(text, text.split(" "))
+
+    def _join(self, text: str, parts: list[str]) -> bytes:
+        first, *rest = parts
         try:
             return (self.encode_plain(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
         except _SpaceRun:
