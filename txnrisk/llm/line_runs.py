@@ -80,7 +80,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     name = ["level", "length", "head", "tail"]
     runs = runs.withColumn("length", F.expr("j - i"))
     intervals = runs.groupBy(*name).agg(F.min(F.struct("doc", "i")).alias("copied"), F.count("*").alias("n"))
-    later = runs.join(intervals.where("n > 1"), name).where(F.struct("doc", "i") != F.col("copied"))
+    later = runs.join(stored(intervals.where("n > 1"), "repeats"), name).where(F.struct("doc", "i") != F.col("copied"))
     return later.select("doc", "first", "last", "i", "j")
 
 
