@@ -48,7 +48,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 7:
         splits = range(1, 1 << max(0, languages - 1))
         bits = [[1 if i and s >> (i - 1) & 1 else -1 for s in splits] for i in range(languages)]
-        return np.array(bits, np.float32).reshape(languages, -1)
+        return np.array(bits, np.float32).reshape(languages, len(splits))
     size = 15 * math.ceil(math.log2(languages))
     return np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (languages, size))
 
