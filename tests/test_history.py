@@ -154,7 +154,7 @@ def test_files_per_day_bounds_the_files_of_each_day(spark, scratch):
     assert read_history(spark, path).where("batch_key = '2025-08-02'").count() == 200
 
 
-def test_distinct_history_table_equals_the_general_one(spark, monkeypatch):
+def test_distinct_history_table_equals_the_general_one(spark):
     from txnrisk.plans import retrain
 
     older = synthesize(spark, 500, "2025-09-01")
@@ -162,18 +162,11 @@ def test_distinct_history_table_equals_the_general_one(spark, monkeypatch):
     # The day repeats 20 stored transactions, as a re-sent batch would.
     new = day.unionByName(older.limit(20).withColumn("batch_key", F.lit("2025-09-02")))
     general = retrain.cycle_table(new, older)
-    fast = retrain.cycle_table_distinct_history(new, older, 220)
+    fast = retrain.cycle_table_distinct_history(new, older)
     assert rows(fast.select(*sorted(fast.columns))) == rows(general.select(*sorted(general.columns)))
     assert fast.where("in_new AND in_history").count() == 20
-    assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
-    monkeypatch.setattr(retrain, "BROADCAST_IDS_MAX", 10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        slow = retrain.cycle_table_distinct_history(new, older, 220)
-        assert "BroadcastHashJoin" not in slow._jdf.queryExecution().executedPlan().toString()
-        assert rows(slow.select(*sorted(slow.columns))) == rows(general.select(*sorted(general.columns)))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = general._jdf.queryExecution().executedPlan().toString()
+    assert "user_id" not in plan.split("Exchange")[0] and "SortAggregate" not in plan
 
 
 def test_daily_batch_of_zero_rows_writes_nothing(spark, sf_small):

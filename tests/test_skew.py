@@ -19,7 +19,8 @@ def test_hot_message_id_is_reduced_before_the_shuffle(spark):
     out = drop_replayed(rows)
     assert out.count() == n - n // 3 + 1
     plan = _plan(out)
-    assert "partial_first" in plan or "partial_" in plan
+    above, below = plan.split("Exchange hashpartitioning", 1)
+    assert "HashAggregate" in above and "HashAggregate" in below and "Sort" not in plan
 
 
 def test_hot_transaction_keeps_its_earliest_row_and_all_unkeyed_rows(spark):

@@ -7,8 +7,9 @@ text, double fields take numbers and NaN, integer fields take whole numbers,
 booleans take true and false; a missing or mistyped field is null and the
 other fields are kept. Unknown fields are ignored.
 
-This is Spark's own `from_json` in permissive mode, so decoding stays inside
-whole-stage code generation and costs one parse per message.
+This is Spark's own `from_json` in permissive mode, one parse per message. The
+parser stops after the first value, so the body is read as the only item of an
+array with a field after it: bodies with more than one object don't fit.
 """
 
 from __future__ import annotations
@@ -29,8 +30,28 @@ def message_text(value: Column | str) -> Column:
 
 
 def decode_column(value: Column | str, record: T.StructType) -> Column:
-    """The parsed record as a struct column; null fields where the body does not fit."""
-    return F.from_json(message_text(value), record, {"mode": "PERMISSIVE"})
+    """The parsed record as a struct column; null where the body is not one JSON object."""
+
+    def finite(record_column: Column) -> Column:
+        fields = []
+        for field in record.fields:
+            column = record_column[field.name]
+            if isinstance(field.dataType, T.DoubleType):  # the parser reads "Infinity", which is no JSON number
+                column = F.when(F.abs(column) != float("inf"), column)
+            fields.append(column.alias(field.name))
+        return F.struct(*fields)
+
+    return parse_object(value, record, finite)
+
+
+def parse_object(value: Column | str, kind: T.DataType, shape=lambda item: item) -> Column:
+    """The body parsed as one JSON object of type `kind` and passed to `shape`; anything else is null."""
+    framed = F.concat(F.lit('{"body":['), message_text(value), F.lit('],"end":1}'))
+    frame = T.StructType([T.StructField("body", T.ArrayType(kind)), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(framed, frame, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = lambda p: (p["end"] == 1) & (F.size(p["body"]) == 1) & p["body"][0].isNotNull()
+    # Bound by `transform`, the parsed frame is computed once.
+    return F.transform(F.array(parsed), lambda p: F.when(whole(p), shape(p["body"][0])))[0]
 
 
 def decode(df: DataFrame, record: T.StructType, value: str = "value", keep=()) -> DataFrame:

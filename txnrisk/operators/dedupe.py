@@ -2,9 +2,9 @@
 
 Landed topics hold exact replays of a message (same id), and the history holds
 repeated appends of a batch (same transaction). Both keep one row per key.
-`dropDuplicates` aggregates partially before its shuffle, so a key that
-repeats often is reduced on each map task first and never lands whole in one
-task.
+Copies are identical in every column, so both are a plain `distinct`: a hash
+aggregate without sorting that reduces a key that repeats often on each map
+task first, so it never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_replayed(messages: DataFrame, key: str = "msg_id") -> DataFrame:
+def drop_replayed(messages: DataFrame) -> DataFrame:
     """One row per message id; replays are identical copies."""
-    return messages.dropDuplicates([key])
+    return messages.distinct()
 
 
-def distinct_transactions(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+def distinct_transactions(df: DataFrame) -> DataFrame:
     """One row per transaction id; repeats are identical rows."""
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:

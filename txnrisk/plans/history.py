@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk import workspace
@@ -106,22 +106,49 @@ def history_repair_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_training_batch(
-    spark: SparkSession, sf_dir: str, batch_key: str | None = None, n: int = 100_000
+    spark: SparkSession, sf_dir: str, batch_key: str | None = None, n: int = 100_000, store: str | None = None
 ) -> DataFrame:
     """A day of `n` synthetic labelled transactions, stored as that day's history partition.
 
-    The day defaults to the one after the latest stored batch. The rows are
-    written into a copy of history, replacing only that day.
+    The day defaults to the one after the latest stored batch. The rows go into the history
+    store at `store`, by default a new one, replacing only that day.
     """
     if batch_key is None:
         latest = stored_history(spark, sf_dir).agg(F.max(BATCH_KEY)).first()[0]
         day = _dt.date.fromisoformat(latest) + _dt.timedelta(days=1) if latest else _dt.date.today()
         batch_key = day.isoformat()
-    store = copy_to_store(spark, sf_dir, "daily-batch")
+    store = store or workspace.fresh_dir(spark, "daily-batch")
     append_history(synthesize(spark, n, batch_key), store, batch_key)
     return read_history(spark, store).where(F.col(BATCH_KEY) == batch_key)
 
 
+def behaviour_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What was known before each transaction's batch about its user's spending and its merchant's frauds.
+
+    Sums per id and batch come first, so running totals go over batches, not transactions, and a
+    busy user or merchant costs one row per day.
+    """
+    rows = distinct_transactions(stored_history(spark, sf_dir)).withColumn("batch", F.coalesce(BATCH_KEY, F.lit("")))
+    spent = F.when(~F.isnan("amount"), F.col("amount"))
+    judged = F.when(F.col("is_fraud").isin(0, 1), F.col("is_fraud"))
+    out = rows.select("transaction_id", "batch", "user_id", "merchant_id")
+    for key, name, value in (("user_id", "user", spent), ("merchant_id", "merchant", judged)):
+        daily = rows.where(F.col(key).isNotNull()).groupBy(key, "batch").agg(
+            F.count("*").alias("n"), F.count(value).alias("k"), F.sum(value.cast("double")).alias("s")
+        )
+        earlier = Window.partitionBy(key).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        before = daily.select(
+            key, "batch", F.sum("n").over(earlier).alias(f"{name}_txns"),
+            F.try_divide(F.sum("s").over(earlier), F.sum("k").over(earlier)).alias(f"{name}_mean"),
+        )
+        out = out.join(before, [key, "batch"], "left")
+    return out.select(
+        "transaction_id",
+        F.coalesce("user_txns", F.lit(0)).alias("user_txns"), F.col("user_mean").alias("user_avg_amount"),
+        F.coalesce("merchant_txns", F.lit(0)).alias("merchant_txns"), F.col("merchant_mean").alias("merchant_fraud_rate"),
+    )
+
+
 # Rules, labels and split --------------------------------------------------------
 
 

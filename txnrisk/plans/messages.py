@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk import workspace
 from txnrisk.functions import notifications
 from txnrisk.functions.features import valid_features
-from txnrisk.functions.messages import decode, decode_column, encode, message_text
+from txnrisk.functions.messages import decode, decode_column, encode, parse_object
 from txnrisk.operators.alerts import FRAUD_MESSAGE, flagged, render_notifications, to_alerts
 from txnrisk.operators.dedupe import distinct_transactions, drop_replayed, first_per_key
 from txnrisk.operators.model import select_features
 from txnrisk.schemas import ALERT, FEATURE_RECORD, FEATURES, PREDICTION, TRANSACTION
-
-DOUBLE_FEATURES = ("amount", "location_score", "device_score")
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
 from txnrisk.streaming.runs import AVAILABLE_NOW, await_all, start_sink
 
@@ -27,6 +26,7 @@ TXN_MESSAGES = "txn_messages"
 PREDICTION_MESSAGES = "prediction_messages"
 ALERT_MESSAGES = "alert_messages"
 HISTORY_TABLE = "txn_history"
+DOUBLE_FEATURES = ("amount", "location_score", "device_score")
 
 
 def landed(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -63,7 +63,7 @@ def topic_source(spark: SparkSession, sf_dir: str, starting: str = EARLIEST) ->
         spark, landed_topic(sf_dir, TXN_MESSAGES), starting, stream=True, checkpoint=f"{run}/checkpoint"
     )
     await_all([start_sink(stream, f"{run}/checkpoint", "parquet", f"{run}/out", AVAILABLE_NOW)])
-    return spark.read.parquet(f"{run}/out").select("value")
+    return workspace.read_output(spark, f"{run}/out", "value binary").select("value")
 
 
 def topic_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def quarantine_causes(raw: DataFrame, value: str = "payload", keep=()) -> DataFr
     """
     # Field names as the JSON reader sees them (NaN allowed); null when the body
     # is not one JSON object.
-    keys = F.map_keys(F.from_json(message_text(value), "map<string,string>"))
+    keys = F.map_keys(parse_object(value, T.MapType(T.StringType(), T.StringType())))
     decoded = raw.select(
         *keep, F.col(value).alias("_body"), keys.alias("_keys"), decode_column(value, TRANSACTION).alias("_r")
     )
@@ -204,8 +204,23 @@ def outbox_dedupe(
 
     Notifications without a transaction id cannot be matched and all stay.
     """
-    notes = render_notifications(decoded_alerts(spark, sf_dir), sender, recipient, keep=("msg_id",))
-    return first_per_key(notes, "transaction_id", "msg_id").drop("msg_id")
+    alerts = decoded_alerts(spark, sf_dir).where(notifications.has_amount())  # others give no notification
+    return render_notifications(first_per_key(alerts, "transaction_id", "msg_id"), sender, recipient)
+
+
+def recover_lost_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions predicted as fraud without an alert message; their alerts are published to a new topic.
+
+    One alert for each, from its earliest fraud prediction. Returns the published alerts.
+    """
+    frauds = flagged(decoded_predictions(spark, sf_dir)).where(F.col("transaction_id").isNotNull())
+    first = first_per_key(frauds.select("msg_id", "transaction_id", "user_id", "merchant_id", "amount", "prediction"),
+                          "transaction_id", "msg_id")
+    alerted = decoded_alerts(spark, sf_dir).select("transaction_id").distinct()
+    lost = to_alerts(first.join(alerted, "transaction_id", "left_anti"))
+    topic = Topic.directory(f"{workspace.fresh_dir(spark, 'recovered-alerts')}/alerts", name="alerts")
+    write_topic(encode(lost, ALERT, keep_nulls=True), topic)
+    return decode(read_topic(spark, topic, EARLIEST, stream=False), ALERT)
 
 
 # The same results in plain SQL ---------------------------------------------------

@@ -24,7 +24,7 @@ from txnrisk.functions.features import usable_label, valid_features
 from txnrisk.operators.metrics import roc_auc
 from txnrisk.operators.model import ForestSettings, score, train_forest
 from txnrisk.operators.split import is_train_column
-from txnrisk.schemas import BATCH_KEY, LABELLED, names
+from txnrisk.schemas import BATCH_KEY, FEATURES, LABEL, LABELLED, names
 from txnrisk.sources import registry
 from txnrisk.sources.history import append_history, read_history
 from txnrisk.workspace import checkpointed
@@ -49,9 +49,8 @@ def has_complete_model(spark: SparkSession, model_root: str, known: DataFrame |
     return not versions.where(F.col("complete")).isEmpty()
 
 
-# Most new-day ids sent whole to every task when history is matched against
-# them; a larger day is matched with a sort-merge join instead.
-BROADCAST_IDS_MAX = 1_000_000
+# What fitting and evaluating need of a stored transaction.
+MODEL_ROW = ("transaction_id", *FEATURES, LABEL)
 
 
 def _with_sides(table: DataFrame) -> DataFrame:
@@ -61,41 +60,37 @@ def _with_sides(table: DataFrame) -> DataFrame:
 def cycle_table(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """One row per distinct transaction id with where it came from and its side.
 
-    Columns: the labelled fields, in_new, in_history, usable, is_train.
+    Columns: the id, the model inputs, the label, in_new, in_history, usable, is_train.
     """
-    cols = names(LABELLED)
-    parts = new.select(*cols, F.lit(True).alias("_new"))
+    parts = new.select(*MODEL_ROW, F.lit(True).alias("_new"))
     if history is not None:
-        parts = parts.unionByName(history.select(*cols, F.lit(False).alias("_new")))
-    per_id = parts.groupBy("transaction_id").agg(
-        F.max("_new").alias("in_new"),
-        F.max(~F.col("_new")).alias("in_history"),
-        # Copies of one id are identical rows; keep the new day's when both exist.
-        F.max_by(F.struct(*[c for c in cols if c != "transaction_id"]), F.col("_new")).alias("_row"),
+        parts = parts.unionByName(history.select(*MODEL_ROW, F.lit(False).alias("_new")))
+    # Copies of one id are identical rows, so any aggregate returns their value; the greatest of
+    # a number or boolean column needs no sorting.
+    return _with_sides(
+        parts.groupBy("transaction_id").agg(
+            *(F.max(c).alias(c) for c in MODEL_ROW[1:]),
+            F.max("_new").alias("in_new"),
+            F.max(~F.col("_new")).alias("in_history"),
+        )
     )
-    return _with_sides(per_id.select("transaction_id", "_row.*", "in_new", "in_history"))
 
 
-def cycle_table_distinct_history(new: DataFrame, history: DataFrame, new_ids: int) -> DataFrame:
+def cycle_table_distinct_history(new: DataFrame, history: DataFrame) -> DataFrame:
     """`cycle_table` for a history that already holds each transaction once.
 
     Only the new day is deduplicated. History rows whose id the new day
     repeats are dropped with an anti-join, and the new day's rows are marked
-    by a semi-join; both match history against the day's ids, which are
-    broadcast when the day has at most `BROADCAST_IDS_MAX` of them (`new_ids`),
-    so history is scanned without being shuffled. Larger days use a
-    sort-merge join.
+    by a semi-join. Spark broadcasts the day's ids when they are measured to be
+    small enough, and history is then scanned without being shuffled.
     """
-    cols = names(LABELLED)
-    day = new.select(*cols).dropDuplicates(["transaction_id"])
+    day = new.select(*MODEL_ROW).distinct()
     ids = day.select("transaction_id")
-    if new_ids <= BROADCAST_IDS_MAX:
-        ids = F.broadcast(ids)
-    older = history.select(*cols).join(ids, "transaction_id", "left_anti")
+    older = history.select(*MODEL_ROW).join(ids, "transaction_id", "left_anti")
     repeated = history.select("transaction_id").join(ids, "transaction_id", "left_semi")
     marked = day.join(repeated.withColumn("in_history", F.lit(True)), "transaction_id", "left")
-    fresh = marked.select(*cols, F.lit(True).alias("in_new"), F.coalesce("in_history", F.lit(False)).alias("in_history"))
-    kept = older.select(*cols, F.lit(False).alias("in_new"), F.lit(True).alias("in_history"))
+    fresh = marked.select(*MODEL_ROW, F.lit(True).alias("in_new"), F.coalesce("in_history", F.lit(False)).alias("in_history"))
+    kept = older.select(*MODEL_ROW, F.lit(False).alias("in_new"), F.lit(True).alias("in_history"))
     return _with_sides(fresh.unionByName(kept))
 
 
@@ -129,10 +124,12 @@ def fit_cycle(
     `TrainingDataError` on no rows or a single class.
     """
     if history_distinct and older is not None:
-        day = checkpointed(new.select(*names(LABELLED)))
-        table = cycle_table_distinct_history(day, older, day.count())
+        table = cycle_table_distinct_history(checkpointed(new.select(*MODEL_ROW)), older)
     else:
-        table = cycle_table(new.select(*names(LABELLED)), older)
+        if older is not None and not use_history:  # only counted: its ids are enough
+            unknown = (F.lit(None).cast(older.schema[c].dataType).alias(c) for c in MODEL_ROW[1:])
+            older = older.select("transaction_id", *unknown)
+        table = cycle_table(new, older)
     table = checkpointed(table)
     pool = table.where(F.col("usable") & (F.col("in_new") | F.lit(use_history)))
     counts = table.agg(
@@ -179,7 +176,7 @@ def run_cycle(
     )
     # Materialize the day before its partition is replaced, so the fit below
     # never reads files that the archive step swapped.
-    new = checkpointed(new.select(*names(LABELLED)).dropDuplicates(["transaction_id"]))
+    new = checkpointed(new.select(*names(LABELLED)).distinct())
     append_history(new, history_path, batch_key)
     fit = fit_cycle(new, older, use_history, settings)
     saved = registry.save_model(spark, fit.model, model_root, known_versions, batch_key=batch_key)

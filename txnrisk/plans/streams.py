@@ -27,6 +27,9 @@ from txnrisk.streaming.runs import AVAILABLE_NOW, await_all
 from txnrisk.streaming.scoring import PREVIEW_COLUMNS, Preview, start_scoring
 
 
+PREVIEW = "transaction_id string, amount double, age int, prediction int"
+
+
 def _published(spark: SparkSession, topic: Topic, record: T.StructType) -> DataFrame:
     return decode(read_topic(spark, topic, EARLIEST, stream=False), record)
 
@@ -65,7 +68,7 @@ def score_transaction_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def console_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-batch preview of the scoring stream, kept in a table instead of the console."""
     paths = _run_scoring(spark, sf_dir, preview=True)
-    return spark.read.parquet(paths["preview"]).select(*PREVIEW_COLUMNS)
+    return workspace.read_output(spark, paths["preview"], PREVIEW).select(*PREVIEW_COLUMNS)
 
 
 def scoring_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,8 +76,8 @@ def scoring_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = _run_scoring(spark, sf_dir, preview=True)
     outputs = [
         ("predictions", read_topic(spark, Topic.directory(paths["predictions"]), EARLIEST, stream=False)),
-        ("quarantine", spark.read.parquet(paths["quarantine"])),
-        ("preview", spark.read.parquet(paths["preview"])),
+        ("quarantine", workspace.read_output(spark, paths["quarantine"], "value binary")),
+        ("preview", workspace.read_output(spark, paths["preview"], PREVIEW)),
     ]
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows") for name, df in outputs]
     out = counts[0]
@@ -136,7 +139,7 @@ def notification_stream(
 ) -> DataFrame:
     """Turns the alerts topic into the outbox table; returns the outbox."""
     outbox = _run_notifying(spark, landed_topic(sf_dir, ALERT_MESSAGES), sender, recipient)
-    return spark.read.parquet(outbox).select(*names(NOTIFICATION))
+    return workspace.read_output(spark, outbox, NOTIFICATION).select(*names(NOTIFICATION))
 
 
 def transactions_to_outbox(
@@ -149,4 +152,4 @@ def transactions_to_outbox(
     scoring = _run_scoring(spark, sf_dir, preview=False)
     alerting = _run_alerting(spark, Topic.directory(scoring["predictions"], name="predictions"))
     outbox = _run_notifying(spark, Topic.directory(alerting["alerts"], name="alerts"), sender, recipient)
-    return spark.read.parquet(outbox).select(*names(NOTIFICATION))
+    return workspace.read_output(spark, outbox, NOTIFICATION).select(*names(NOTIFICATION))

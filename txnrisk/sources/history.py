@@ -39,13 +39,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def _spread(df: DataFrame, files_per_day: int | None) -> DataFrame:
     """Lays rows out as `files_per_day` tasks per day, split by a hash of the transaction.
 
-    Without it, every task writes a file for every day it holds (many small
-    files at scale); by day alone, a day holding a large share of the rows
-    would land in one task. Hashing the transaction within the day bounds
-    both.
+    Without it, adaptive execution gathers each day's rows into few tasks and
+    splits a day too large for one, so the number of files follows their size.
     """
     if not files_per_day:
-        return df
+        return df.hint("rebalance", F.col(BATCH_KEY))
     spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))
     return df.repartition(F.col(BATCH_KEY), spread)
 

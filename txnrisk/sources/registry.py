@@ -4,12 +4,15 @@ Every save makes a new folder `v=<version>` under the registry root, where the
 version is the save time as yyyymmddHHMMSS, always above every version known
 before. A version folder holds the model, then its description, then a
 completion marker written last; a save that failed part way has no marker and
-is never loaded, so the previous model stays in use. Nothing is overwritten.
+is never loaded, so the previous model stays in use. A save may be tried again
+under its number; complete versions are never overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -96,18 +99,22 @@ def save_model(
     known: DataFrame | None = None,
     batch_key: str | None = None,
     version: int | None = None,
+    figures: dict | None = None,
 ) -> dict:
     """Stores a fitted model as a new version that supersedes every earlier one.
 
     `known` lists versions recorded elsewhere (such as an older catalog
     table); the new number is above all of them, unless `version` passes one
-    taken from `reserve_versions`. Returns the new version's catalog entry.
+    taken from `reserve_versions`. `figures` are kept in the description.
+    Returns the new version's catalog entry.
     """
     if version is None:
         version = _next_version(spark, root, known)
     path = f"{root.rstrip('/')}/v={version}"
-    if workspace.exists(spark, path):
+    if workspace.exists(spark, f"{path}/{MARKER}"):
         raise FileExistsError(f"model version {version} already exists at {path}")
+    # What an unfinished save left stays where it is.
+    folder = MODEL_DIR if not workspace.exists(spark, path) else f"{MODEL_DIR}-{uuid.uuid4().hex[:8]}"
     saved_at = _dt.datetime.now(_dt.timezone.utc)
     forest = model.stages[-1]
     desc = {
@@ -116,8 +123,9 @@ def save_model(
         "num_trees": int(forest.getNumTrees),
         "max_depth": int(max(t.depth for t in forest.trees)),
     }
-    model.write().save(f"{path}/{MODEL_DIR}")
-    workspace.write_json(spark, f"{path}/{DESCRIPTION}", desc)
+    model.write().save(f"{path}/{folder}")
+    text = json.dumps(desc | {"model": folder, "figures": figures}, sort_keys=True)
+    workspace.write_text(spark, f"{path}/{DESCRIPTION}", text, overwrite=True)
     workspace.write_text(spark, f"{path}/{MARKER}", str(version))
     return {**desc, "version": version, "path": path, "complete": True, "saved_at": saved_at}
 
@@ -127,4 +135,13 @@ def load_model(spark: SparkSession, root: str) -> tuple[int, PipelineModel]:
     row = newest_complete(catalog(spark, root)).first()
     if row is None:
         raise FileNotFoundError(f"no complete model version under {root}")
-    return row["version"], PipelineModel.load(f"{row['path']}/{MODEL_DIR}")
+    described = workspace.read_json(spark, f"{row['path']}/{DESCRIPTION}") or {}
+    return row["version"], PipelineModel.load(f"{row['path']}/{described.get('model', MODEL_DIR)}")
+
+
+def saved_figures(spark: SparkSession, root: str, version: int) -> dict | None:
+    """The figures kept with a complete version; null if its save never finished."""
+    path = f"{root.rstrip('/')}/v={version}"
+    if not workspace.exists(spark, f"{path}/{MARKER}"):
+        return None
+    return (workspace.read_json(spark, f"{path}/{DESCRIPTION}") or {}).get("figures")

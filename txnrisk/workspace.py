@@ -56,6 +56,13 @@ def read_table(spark: SparkSession, sf_dir: str, table: str):
     return spark.read.parquet(table_path(sf_dir, table))
 
 
+def read_output(spark: SparkSession, path: str, schema):
+    """The table a stream has written; without rows if it never wrote any."""
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
 # Small file-system helpers for markers and listings. They touch metadata only,
 # never data rows, and work on any Hadoop-compatible store.
 
@@ -101,6 +108,16 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file below a path: equal as long as nothing was written."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Writes a small text file in one piece."""
     fs, p = _fs(spark, path)
