@@ -23,6 +23,7 @@ from txnrisk.workspace import read_table
 NEIGHBOURS = 20
 CONFIDENCE = 3.0
 BLOCK_ROWS = 2048  # vectors or queries that one task holds at a time
+OPEN_BLOCKS = 64  # blocks of queries whose best vectors a task keeps at a time
 SEED = 11
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -51,18 +52,34 @@ def estimates(queries: np.ndarray, codes: np.ndarray, norms: np.ndarray, cosines
     return turned @ signs.T * scale, errors
 
 
-def nearest(query_ids, queries, ids, vectors, codes, norms, cosines, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For every query its k nearest vectors of one block but itself: query ids, vector ids, exact scores."""
-    guess, error = estimates(queries, codes, norms, cosines)
-    own = query_ids[:, None] == ids
-    guess[own] = -np.inf
-    count = min(k, len(ids))
-    lower = np.partition(guess - error, len(ids) - count, axis=1)[:, len(ids) - count]
-    for q, near in enumerate((guess + error >= lower[:, None]) & ~own):
-        rows = np.flatnonzero(near)
-        scores = (vectors[rows] * queries[q]).sum(1)  # the same for equal vectors, wherever they lie
-        best = np.lexsort((ids[rows], -scores))[:k]
-        yield np.full(len(best), query_ids[q]), ids[rows][best], scores[best]
+class Best:
+    """The nearest vectors found so far for each query of a block."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries = query_ids, queries
+        self.ids = np.full((len(query_ids), k), np.iinfo(np.int64).max)
+        self.scores = np.full((len(query_ids), k), -np.inf)
+
+    def look_through(self, ids, vectors, codes, norms, cosines) -> None:
+        """Takes in a block of vectors, comparing exactly only those that may be among the best."""
+        guess, error = estimates(self.queries, codes, norms, cosines)
+        own = self.query_ids[:, None] == ids
+        guess[own] = -np.inf
+        lower, k = self.scores[:, -1], self.scores.shape[1]
+        if len(ids) >= k:
+            lower = np.maximum(lower, np.partition(guess - error, len(ids) - k, axis=1)[:, len(ids) - k])
+        for q, near in enumerate((guess + error >= lower[:, None]) & ~own):
+            rows = np.flatnonzero(near)
+            exact = (vectors[rows] * self.queries[q]).sum(1)  # the same for equal vectors, wherever they lie
+            found, scores = np.append(self.ids[q], ids[rows]), np.append(self.scores[q], exact)
+            best = np.lexsort((found, -scores))[:k]
+            self.ids[q], self.scores[q] = found[best], scores[best]
+
+    def rows(self) -> pa.RecordBatch:
+        found = np.isfinite(self.scores)
+        query_ids = np.broadcast_to(self.query_ids[:, None], found.shape)
+        columns = [pa.array(column[found]) for column in (query_ids, self.ids, self.scores)]
+        return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -116,18 +133,22 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataF
     ).withColumn("block", every_block)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[bytes, Best] = {}  # a task's blocks share their results, so it returns few rows
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                dim = row["dim"].as_py()
-                array = lambda name, kind=np.float64: np.frombuffer(row[name].as_buffer(), kind)
-                found = nearest(
-                    array("query_ids", np.int64), array("queries").reshape(-1, dim), array("ids", np.int64),
-                    array("vectors").reshape(-1, dim), array("codes", np.uint8).reshape(-1, -(-dim // 8)),
-                    array("norms"), array("cosines"), k,
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                dim, key = row["dim"], row["query_ids"]
+                if key not in best:
+                    if len(best) == OPEN_BLOCKS:
+                        yield best.pop(next(iter(best))).rows()
+                    queries = np.frombuffer(row["queries"]).reshape(-1, dim)
+                    best[key] = Best(np.frombuffer(key, np.int64), queries, k)
+                best[key].look_through(
+                    np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, dim),
+                    np.frombuffer(row["codes"], np.uint8).reshape(-1, -(-dim // 8)),
+                    np.frombuffer(row["norms"]), np.frombuffer(row["cosines"]),
                 )
-                columns = [pa.array(np.concatenate(parts)) for parts in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+        for block in best.values():
+            yield block.rows()
 
     found = coded.join(sent, ["block", "dim"]).mapInArrow(compare, FOUND_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
