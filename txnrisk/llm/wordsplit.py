@@ -20,7 +20,7 @@ _WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-CACHED_WORDS = 1_000_000  # words kept per Python worker; a full cache starts again
+CACHED_WORDS = 500_000  # words kept per Python worker; a full cache starts again
 CACHED_CHARS = 40  # longer words are encoded each time
 
 
@@ -58,10 +58,12 @@ class TextEncoder:
     def encode_all(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
         """Encodes texts together: pieces not cached yet go through one call, faster than one by one."""
         split = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(split)).difference(self.pieces)
-        new = [p for p in new if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
-        if len(self.pieces) + len(new) > CACHED_WORDS:
-            self.pieces.clear()  # the others come back one by one
+        pieces = set(chain.from_iterable(split))
+        new = [p for p in pieces.difference(self.pieces) if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
+        if len(self.pieces) + len(new) > CACHED_WORDS:  # what these texts need stays, frequent words among it
+            kept = {piece: self.pieces[piece] for piece in pieces.intersection(self.pieces)}
+            self.pieces.clear()
+            self.pieces.update(kept)
         self.pieces.update(zip(new, encode_many([" " + piece for piece in new])))
         special = self.special.search if self.special else lambda text: None
         return [self.encode(t) if special(t) else self._join(t, parts) for t, parts in zip(texts, split)]
