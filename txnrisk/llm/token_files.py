@@ -25,7 +25,7 @@ from txnrisk.llm.wordsplit import TextEncoder
 from txnrisk.workspace import fresh_dir, read_table
 
 END_OF_DOCUMENT = 2
-CHARS_AT_ONCE = 1 << 20  # texts are encoded together until they are so long
+CHARS_AT_ONCE = 1 << 22  # texts are encoded together until they are so long
 ROW_GROUP = 1_000  # rows between index entries: documents are long rows
 # part: the file's place in the order; part_start: ids before this document in its file
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"

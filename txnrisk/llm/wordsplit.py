@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # The split pattern of byte-level BPE vocabularies: contractions, letters, numbers, the rest,
@@ -20,7 +22,7 @@ _WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-CACHED_WORDS = 500_000  # words kept per Python worker; a full cache starts again
+CACHED_WORDS = 500_000  # words kept per Python worker; a full cache drops what it can spare
 CACHED_CHARS = 40  # longer words are encoded each time
 
 
@@ -48,6 +50,7 @@ class TextEncoder:
         longest_first = sorted(added, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         self.pieces = _Pieces(encode)
+        self.met_again: set[str] = set()  # cached pieces that several groups of texts hold
 
     def encode(self, text: str) -> bytes:
         if self.special is None or not self.special.search(text):
@@ -56,17 +59,43 @@ class TextEncoder:
         return b"".join(self.special_ids.get(part) or self._encode_part(part) for part in parts)
 
     def encode_all(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-        """Encodes texts together: pieces not cached yet go through one call, faster than one by one."""
-        split = [text.split(" ") for text in texts]
-        pieces = set(chain.from_iterable(split))
-        new = [p for p in pieces.difference(self.pieces) if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
-        if len(self.pieces) + len(new) > CACHED_WORDS:  # what these texts need stays, frequent words among it
-            kept = {piece: self.pieces[piece] for piece in pieces.intersection(self.pieces)}
+        """Encodes texts together: each distinct piece is looked up once, and new ones go through one call."""
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        pieces, codes = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().copy()
+        self._learn(set(pieces), encode_many)
+        spaces = np.array([not piece or piece[0].isspace() for piece in pieces], bool)
+        ids = [b"" if space else self.pieces[piece] for piece, space in zip(pieces, spaces.tolist())]
+        # What stands before a text's first space has no space in front, so it is encoded on its own.
+        codes[bounds[:-1]] = np.arange(len(pieces), len(pieces) + len(texts))
+        ids += encode_many([text.split(" ", 1)[0] for text in texts])
+        spaces = np.append(spaces, np.zeros(len(texts), bool))
+
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        counts, starts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+        ends = np.append(0, np.cumsum(counts))
+        joined = np.frombuffer(b"".join(ids), "<u4")
+        joined = joined[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        whole = np.logical_or.reduceat(spaces[codes], bounds[:-1]).tolist() if texts else []
+        special = self.special.search if self.special else lambda text: None
+        return [
+            self.encode(text) if uncut or special(text) else joined[start:end]
+            for text, uncut, start, end in zip(texts, whole, cuts, cuts[1:])
+        ]
+
+    def _learn(self, pieces: set[str], encode_many: Callable[[list[str]], list[bytes]]) -> None:
+        """Caches the pieces that are new. Very long ones are left to be encoded when they are met."""
+        known = pieces & self.pieces.keys()
+        self.met_again |= known
+        new = [p for p in pieces - known if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
+        if len(self.pieces) + len(new) > CACHED_WORDS:  # words met once go first
+            if len(self.met_again) > CACHED_WORDS * 3 // 4:
+                self.met_again = known
+            kept = {piece: self.pieces[piece] for piece in self.met_again & self.pieces.keys()}
             self.pieces.clear()
             self.pieces.update(kept)
         self.pieces.update(zip(new, encode_many([" " + piece for piece in new])))
-        special = self.special.search if self.special else lambda text: None
-        return [self.encode(t) if special(t) else self._join(t, parts) for t, parts in zip(texts, split)]
 
     def _encode_part(self, text: str) -> bytes:
         return self._join(text, text.split(" "))
