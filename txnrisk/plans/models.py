@@ -17,6 +17,7 @@ from txnrisk.functions.features import valid_features
 from txnrisk.functions.messages import decode, encode
 from txnrisk.operators.alerts import flagged, to_alerts, to_predictions
 from txnrisk.operators.dedupe import distinct_transactions, drop_replayed
+from txnrisk.operators.metrics import roc_auc
 from txnrisk.operators.model import (
     ForestSettings,
     feature_array,
@@ -26,11 +27,11 @@ from txnrisk.operators.model import (
     usable_rows,
 )
 from txnrisk.operators.split import split
-from txnrisk.plans.history import copy_to_store, stored_history
+from txnrisk.plans.history import behaviour_features, copy_to_store, stored_history
 from txnrisk.plans.messages import FEATURE_RECORD, PREDICTION_MESSAGES, TXN_MESSAGES, landed
 from txnrisk.operators.synth import synthesize
 from txnrisk.plans.retrain import MODEL_ROW, REPORT, fit_cycle, run_cycle
-from txnrisk.schemas import BATCH_KEY, PREDICTION, TRANSACTION
+from txnrisk.schemas import BATCH_KEY, FEATURES, PREDICTION, TRANSACTION
 from txnrisk.sources import registry
 from txnrisk.sources.history import read_history, store_history
 from txnrisk.sources.topics import EARLIEST, Topic, read_topic, write_topic
@@ -365,6 +366,24 @@ def prediction_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def behaviour_model_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the forest gains from knowing the user's history and the merchant's reputation.
+
+    Both forests learn from the same rows and are measured on the same held-out rows. A user or
+    merchant without a past has no average or rate; it enters the model as -1, below all others.
+    """
+    known = behaviour_features(spark, sf_dir).na.fill(-1.0)
+    extra = tuple(c for c in known.columns if c != "transaction_id")
+    rows = usable_rows(distinct_transactions(stored_history(spark, sf_dir).select(*MODEL_ROW)))
+    train, test = split(workspace.checkpointed(rows.join(known.distinct(), "transaction_id")))
+    sizes = train.count(), test.count()
+    report = []
+    for name, features in (("base", FEATURES), ("extended", (*FEATURES, *extra))):
+        scored, _ = score(test, fit_forest(train, features=features, materialize=False))
+        report.append((name, len(features), *sizes, roc_auc(scored, "score").first()["auc"]))
+    return spark.createDataFrame(report, "model string, num_features int, train_rows long, test_rows long, auc double")
+
+
 # The same results in plain SQL ---------------------------------------------------
 
 MODEL_LOAD_SQL = """

@@ -25,6 +25,7 @@ from txnrisk.streaming.alerting import read_counts, start_alerting
 from txnrisk.streaming.notifying import start_notifying
 from txnrisk.streaming.runs import AVAILABLE_NOW, await_all
 from txnrisk.streaming.scoring import PREVIEW_COLUMNS, Preview, start_scoring
+from txnrisk.streaming.totals import read_totals, start_totals
 
 
 PREVIEW = "transaction_id string, amount double, age int, prediction int"
@@ -153,3 +154,11 @@ def transactions_to_outbox(
     alerting = _run_alerting(spark, Topic.directory(scoring["predictions"], name="predictions"))
     outbox = _run_notifying(spark, Topic.directory(alerting["alerts"], name="alerts"), sender, recipient)
     return workspace.read_output(spark, outbox, NOTIFICATION).select(*names(NOTIFICATION))
+
+
+def live_fraud_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly totals of the predictions topic, as the running stream leaves them for a dashboard."""
+    run = workspace.fresh_dir(spark, "totals")
+    source = landed_topic(sf_dir, PREDICTION_MESSAGES)
+    await_all([start_totals(spark, source, f"{run}/totals", f"{run}/checkpoint", AVAILABLE_NOW, EARLIEST)])
+    return read_totals(spark, f"{run}/totals")
