@@ -116,3 +116,24 @@ def test_leaks_are_found_also_with_other_values(spark):
         (1, 9, False), (2, 9, False), (3, 9, True)]
     assert templates.contaminated(no_documents(spark), benchmark).count() == 0
     assert templates.contaminated(odd_documents(spark), benchmark.limit(0)).count() == 0
+
+
+def leaks(spark, items, docs):
+    """Document and item numbers of what is found, with the share of windows."""
+    found = templates.contaminated(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    return {(r["doc_id"], r["item_id"]): (r["share"], r["changed"]) for r in found.collect()}
+
+
+def test_questions_made_up_mostly_of_numbers_are_found(spark):
+    mean = "What is the mean of 3 5 8 13 21 34 55 89 144 233 377?"
+    total = "Add up 12 7 31 4 25 6 70 8 19 10 11."
+    docs = [
+        f"Before it 7 8. {mean} 9 after it.", f"So: {total} Then go on.", "What is the mean of 4 6 9 14 22 35 56 90 145 234 378?",
+        "Add up 13 8 32 5 26 7 71 9 20 11 12.", "Prices were 40 41 42 43 44 45 46 47 48 49 50 51 52 53 54 in a row.", "What is 3 + 5?",
+        "What is the mean of 3 5 and of all the other values that we have seen?",
+    ]
+    assert leaks(spark, [mean, total, "What is 3 + 5?"], docs) == {
+        (0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, True), (5, 2): (1.0, False)}

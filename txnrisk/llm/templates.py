@@ -2,7 +2,9 @@
 
 Words are canonicalised: numbers, names and units become typed placeholders (slots), the rest is
 lower-cased. Windows of the resulting template are matched between benchmark items and
-documents by a hash join. A match counts if its slots are consistent: wherever the item repeats
+documents by a hash join. Windows with few plain words, as in a row of numbers, would match by
+chance: they match as they are, or together with the nearest window that has enough plain
+words. A match counts if its slots are consistent: wherever the item repeats
 a value, the document repeats its replacement, and different values have different ones.
 A document is contaminated by an item if it holds enough of the item's windows in place.
 """
@@ -21,7 +23,7 @@ from txnrisk.llm.tables import stored
 from txnrisk.workspace import read_table
 
 WINDOW = 8  # words; shorter items are one window as long as they are
-MIN_LITERALS = 4  # words of a window that must not be slots
+MIN_LITERALS = 4  # words that must not be slots in a window that matches alone with other values
 MIN_SHARE = 0.5  # of an item's windows found in place
 FILTER_BITS = 22  # documents first look windows up in a bitmap of this many bits, whatever the benchmark's size
 CACHED_WORDS = 500_000
@@ -58,6 +60,11 @@ def canonical(word: str) -> tuple[str, str, str]:
     return lower, lower, NAME if named else lower
 
 
+def _finished(mixed: np.ndarray) -> np.ndarray:
+    mixed = mixed * _ODD
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 class Templates:
     """Turns texts into hashed template windows; remembers the words it has met."""
 
@@ -67,7 +74,7 @@ class Templates:
     def _forget(self) -> None:
         self.ids: dict[str, int] = {}
         self.bare: list[str] = []
-        self.hashes = np.zeros((2, 1 << 12), np.uint64)  # without and with names as slots
+        self.hashes = np.zeros((3, 1 << 12), np.uint64)  # without and with names as slots, and as it is
         self.literal = np.zeros((2, 1 << 12), bool)
 
     def _learn(self, words: set[str]) -> None:
@@ -88,6 +95,7 @@ class Templates:
             for k, form in enumerate(forms):
                 self.hashes[k, at] = xxhash.xxh64_intdigest(form)
                 self.literal[k, at] = form[0] != "<"
+            self.hashes[2, at] = xxhash.xxh64_intdigest(bare)
 
     def words(self, text: str) -> np.ndarray:
         """Ids of the words of a text, punctuation alone left out."""
@@ -100,21 +108,37 @@ class Templates:
         return ids[ids >= 0]
 
     def windows(self, ids: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For either template: places of windows with enough plain words, and their hashes."""
+        """Places of windows and their hashes: by either template, and as they are where values make up most of one.
+
+        A window with few plain words is hashed together with the nearest one before it and
+        after it that has enough. Every place comes at least once.
+        """
         count = len(ids) - size + 1
         if count < 1:
             return
         for k in range(2):
-            words, plain = self.hashes[k][ids], np.cumsum(np.append(0, self.literal[k][ids]))
-            mixed, length = words, 1
-            while 2 * length <= size:  # hashes of windows twice as long
-                mixed, length = mixed[:-length] * (_ODD + np.uint64(2 * length)) + mixed[length:], 2 * length
-            if length < size:  # two that overlap
-                mixed = mixed[:count] * _ODD + mixed[size - length :]
-            mixed = (mixed + np.uint64(2 * size + k)) * _ODD
-            mixed ^= mixed >> np.uint64(32)
-            places = np.flatnonzero(plain[size:] - plain[:count] >= min(MIN_LITERALS, size))
+            mixed, plain = self._mixed(k, ids, size), np.cumsum(np.append(0, self.literal[k][ids]))
+            enough = plain[size:] - plain[:count] >= min(MIN_LITERALS, size)
+            places, sparse = np.flatnonzero(enough), np.flatnonzero(~enough)
             yield places, mixed[places]
+            if not len(sparse):
+                continue
+            if k == 0:
+                yield sparse, self._mixed(2, ids, size)[sparse]
+            after = np.searchsorted(places, sparse)
+            for near, there in ((after - 1, after > 0), (after, after < len(places))):
+                own, other = sparse[there], places[near[there]]
+                both = (mixed[own] * _ODD + mixed[other]) * _ODD + (own - other).astype(np.uint64)
+                yield own, _finished(both)
+
+    def _mixed(self, k: int, ids: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of all windows by one form of the words."""
+        mixed, length = self.hashes[k][ids], 1
+        while 2 * length <= size:  # hashes of windows twice as long
+            mixed, length = mixed[:-length] * (_ODD + np.uint64(2 * length)) + mixed[length:], 2 * length
+        if length < size:  # two that overlap
+            mixed = mixed[: len(ids) - size + 1] * _ODD + mixed[size - length :]
+        return _finished(mixed + np.uint64(3 * size + k))
 
     def slots(self, ids: np.ndarray, place: int, size: int) -> list[str]:
         """The words at every position of a window, to compare slots by."""
@@ -157,8 +181,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     """Pairs doc_id, item_id of documents that hold a benchmark item, perhaps re-parameterised.
 
     Also returns the share of the item's windows found in place and whether the document's
-    version has other numbers, names or units. Null texts and items with fewer than
-    MIN_LITERALS plain words match nothing. Repeated rows count once; other columns are ignored.
+    version has other numbers, names or units. Every exact copy is found; an item without a window
+    of MIN_LITERALS plain words is found in no other form. Null texts match nothing. Repeated rows
+    count once; other columns are ignored.
     """
     spark = docs.sparkSession
     items = stored(
