@@ -137,3 +137,10 @@ def test_questions_made_up_mostly_of_numbers_are_found(spark):
     ]
     assert leaks(spark, [mean, total, "What is 3 + 5?"], docs) == {
         (0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, True), (5, 2): (1.0, False)}
+
+
+def test_different_numbers_may_become_equal_but_names_may_not(spark):
+    item = "Tom picks 3 apples in the old garden and Anna picks 5 pears there, so who of Tom and Anna has more?"
+    tied = item.replace("3", "4").replace("5", "4")
+    docs = [tied, tied.replace("Tom", "Ben"), tied.replace("Tom", "Ben").replace("Anna", "Ben")]
+    assert leaks(spark, [item], docs) == {(0, 0): (1.0, True), (1, 0): (1.0, True)}

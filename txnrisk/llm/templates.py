@@ -4,8 +4,9 @@ Words are canonicalised: numbers, names and units become typed placeholders (slo
 lower-cased. Windows of the resulting template are matched between benchmark items and
 documents by a hash join. Windows with few plain words, as in a row of numbers, would match by
 chance: they match as they are, or together with the nearest window that has enough plain
-words. A match counts if its slots are consistent: wherever the item repeats
-a value, the document repeats its replacement, and different values have different ones.
+words. A match counts if its slots are consistent: wherever the item repeats a value, the
+document repeats its replacement, and different names have different ones. Different numbers
+or units may get the same replacement, as happens by chance where there are few to choose from.
 A document is contaminated by an item if it holds enough of the item's windows in place.
 """
 
@@ -29,6 +30,7 @@ FILTER_BITS = 22  # documents first look windows up in a bitmap of this many bit
 CACHED_WORDS = 500_000
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+VALUE = "#"  # marks numbers and units among the words to compare slots by
 # Number words read as numbers.
 NUMBER_WORDS = frozenset(
     "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
@@ -88,7 +90,7 @@ class Templates:
                 self.ids[word] = -1
                 continue
             at = self.ids[word] = len(self.bare)
-            self.bare.append(bare)
+            self.bare.append(VALUE + bare if forms[0] in (NUMBER, UNIT) else bare)
             if at == self.hashes.shape[1]:
                 self.hashes = np.hstack([self.hashes, np.zeros_like(self.hashes)])
                 self.literal = np.hstack([self.literal, np.zeros_like(self.literal)])
@@ -209,12 +211,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         F.count_distinct("place").alias("found"), F.first("windows").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("theirs", "ours")))).alias("values"),
     )
-    one_to_one = F.expr(
+    named = f"not startswith(v.theirs, '{VALUE}')"
+    consistent = F.expr(
         "size(array_distinct(transform(values, v -> v.theirs))) = size(values)"
-        " and size(array_distinct(transform(values, v -> v.ours))) = size(values)"
+        f" and size(array_distinct(transform(filter(values, v -> {named}), v -> v.ours))) = size(filter(values, v -> {named}))"
     )
     return (
-        placed.where(F.col("found") >= min_share * F.col("windows")).where(one_to_one)
+        placed.where(F.col("found") >= min_share * F.col("windows")).where(consistent)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.col("found") / F.col("windows")).alias("share"),
              F.min(F.expr("exists(values, v -> v.theirs != v.ours)")).alias("changed"))
