@@ -144,3 +144,14 @@ def test_different_numbers_may_become_equal_but_names_may_not(spark):
     tied = item.replace("3", "4").replace("5", "4")
     docs = [tied, tied.replace("Tom", "Ben"), tied.replace("Tom", "Ben").replace("Anna", "Ben")]
     assert leaks(spark, [item], docs) == {(0, 0): (1.0, True), (1, 0): (1.0, True)}
+
+
+def test_joined_and_spelt_numbers_may_change(spark):
+    item = ("A van drives 60km in 5h with 7kg of rice and 12l of milk on board, while thirteen of the sixty-two boxes "
+            "in it stay empty, so how many boxes does it bring?")
+    other = item
+    for old, new in (("60km", "45 miles"), ("5h", "90min"), ("7kg", "8g"), ("12l", "3ml"), ("thirteen", "19"), ("sixty-two", "eighty")):
+        other = other.replace(old, new)
+    assert leaks(spark, [item], [other, item]) == {(0, 0): (1.0, True), (1, 0): (1.0, False)}
+    for word in "thirteen fourteen fifteen sixteen seventeen eighteen nineteen sixty seventy eighty ninety".split():
+        assert templates.canonical(word)[1] == templates.NUMBER

@@ -32,13 +32,16 @@ CACHED_WORDS = 500_000
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 VALUE = "#"  # marks numbers and units among the words to compare slots by
 # Number words read as numbers.
+_ONES = "one two three four five six seven eight nine".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
 NUMBER_WORDS = frozenset(
-    "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
+    "zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen hundred thousand million billion".split()
+    + _ONES + _TENS + [ten + one for ten in _TENS for one in _ONES]  # twenty-one without its hyphen
 )
 # Units of measure and currencies that a question may swap.
 UNITS = frozenset(
-    "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds ton tons "
-    "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
+    "mm cm m km ft inch inches foot feet yard yards mile miles mg g kg lb lbs oz gram grams kilogram kilograms ounce ounces pound pounds ton tons "
+    "ml l litre litres liter liters gallon gallons s sec min mins h hr hrs second seconds minute minutes hour hours day days week weeks month months year years "
     "cent cents dollar dollars euro euros mph kmh watt watts volt volts degree degrees percent".split()
 )
 # Words whose capital letter only marks the start of a sentence.
@@ -46,13 +49,20 @@ SENTENCE_WORDS = frozenset(
     "a an and are as at be but by can did do does each every find for from given had has have he her his how i if in is it its let "
     "many much no not of on or she so that the their then there these they this to was we were what when where which who why will with you your".split()
 )
+_JOINED = re.compile(r"(\d+)([^\W\d_]+)")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 HIT_SCHEMA = "id long, template long, place int, windows int, slots array<string>"
 
 
-def canonical(word: str) -> tuple[str, str, str]:
-    """A word without punctuation, its lower-cased template and its template with names as slots."""
+def parts(word: str) -> tuple[str, ...]:
+    """A word without punctuation; a number and what is joined to it, as in 60km or 5-year-old, apart."""
     bare = word if word.isalnum() else "".join(filter(str.isalnum, word))
+    joined = _JOINED.fullmatch(bare)
+    return joined.groups() if joined else (bare,) if bare else ()
+
+
+def canonical(bare: str) -> tuple[str, str, str]:
+    """A word in lower case, its template and its template with names as slots."""
     lower = bare.lower()
     if bare.isdecimal() or lower in NUMBER_WORDS:
         return lower, NUMBER, NUMBER
@@ -74,40 +84,43 @@ class Templates:
         self._forget()
 
     def _forget(self) -> None:
-        self.ids: dict[str, int] = {}
+        self.ids: dict[str, int] = {}  # of a word's two parts, the second in the upper half; -1 for none
         self.bare: list[str] = []
         self.hashes = np.zeros((3, 1 << 12), np.uint64)  # without and with names as slots, and as it is
         self.literal = np.zeros((2, 1 << 12), bool)
 
     def _learn(self, words: set[str]) -> None:
-        import xxhash
-
         if len(self.bare) + len(words) > CACHED_WORDS:
             self._forget()
         for word in words.difference(self.ids):
-            bare, *forms = canonical(word)
-            if not bare:
-                self.ids[word] = -1
-                continue
-            at = self.ids[word] = len(self.bare)
-            self.bare.append(VALUE + bare if forms[0] in (NUMBER, UNIT) else bare)
-            if at == self.hashes.shape[1]:
-                self.hashes = np.hstack([self.hashes, np.zeros_like(self.hashes)])
-                self.literal = np.hstack([self.literal, np.zeros_like(self.literal)])
-            for k, form in enumerate(forms):
-                self.hashes[k, at] = xxhash.xxh64_intdigest(form)
-                self.literal[k, at] = form[0] != "<"
-            self.hashes[2, at] = xxhash.xxh64_intdigest(bare)
+            first, second = [*map(self._add, parts(word)), -1, -1][:2]
+            self.ids[word] = second << 32 | first & 0xFFFFFFFF
+
+    def _add(self, part: str) -> int:
+        import xxhash
+
+        bare, *forms = canonical(part)
+        at = len(self.bare)
+        self.bare.append(VALUE + bare if forms[0] in (NUMBER, UNIT) else bare)
+        if at == self.hashes.shape[1]:
+            self.hashes = np.hstack([self.hashes, np.zeros_like(self.hashes)])
+            self.literal = np.hstack([self.literal, np.zeros_like(self.literal)])
+        for k, form in enumerate(forms):
+            self.hashes[k, at] = xxhash.xxh64_intdigest(form)
+            self.literal[k, at] = form[0] != "<"
+        self.hashes[2, at] = xxhash.xxh64_intdigest(bare)
+        return at
 
     def words(self, text: str) -> np.ndarray:
-        """Ids of the words of a text, punctuation alone left out."""
+        """Ids of the parts of all words of a text, punctuation alone left out."""
         split = text.split()
         try:
-            ids = np.fromiter(map(self.ids.__getitem__, split), np.int64, len(split))
+            ids = np.fromiter(map(self.ids.__getitem__, split), "<i8", len(split))
         except KeyError:
             self._learn(set(split))
-            ids = np.fromiter(map(self.ids.__getitem__, split), np.int64, len(split))
-        return ids[ids >= 0]
+            ids = np.fromiter(map(self.ids.__getitem__, split), "<i8", len(split))
+        halves = ids.view("<i4")
+        return halves[halves >= 0]
 
     def windows(self, ids: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of windows and their hashes: by either template, and as they are where values make up most of one.
