@@ -67,6 +67,23 @@ def test_values_keep_their_format_and_stay_linked():
     assert Pseudonyms("other").replace(text)[0] != new
 
 
+def test_further_forms_of_personal_data_are_replaced():
+    # Made-up personal data for the test.
+    values = {
+        "phone": ["+49 170 1234567", "017.555.7713", "+1 (017) 555-7713", "+33 6 12 34 56 78", "+1.017.555.7713", "0170 1234567",
+                  "(030) 1234567", "030 1234 56789", "+49 (0)170 1234567"],
+        "date": ["12/31/2024", "02-29-2024", "31/12/2024"], "social": ["123-45-6789", "912-70-1234"],
+    }
+    for key in map(str, range(40)):
+        for kind, texts in values.items():
+            for text in texts:
+                new, kinds = Pseudonyms(key).replace(f"It is {text}.")
+                assert kinds == [kind] and text not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"It is {text}.")
+                assert Pseudonyms(key, back=True).replace(new)[0] == f"It is {text}."
+    plain = "Sums of 12.345.678 and +3.14159265, +10 20 30, 13/31/2024, 000-12-3456, 10.0.19041 stay."
+    assert Pseudonyms("k").replace(plain) == (plain, [])
+
+
 def test_pseudonyms_of_odd_rows(spark, sf_mid):
     docs = odd_documents(spark)
     assert pseudonymise(docs, "k").where("size(replaced) = 0").select("doc_id", "text").exceptAll(docs.select("doc_id", "text")).count() == 0

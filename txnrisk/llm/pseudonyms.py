@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card and account numbers, phone numbers, IP addresses, e-mail addresses, access tokens and
-dates are checked, read as a number from the set of all valid values of their format, and
+Card and account numbers, social security numbers, phone numbers, IP addresses, e-mail
+addresses, access tokens and dates are checked, read as a number from the set of all valid values of their format, and
 permuted within that set by a keyed Feistel network. The result is again valid and looks the
 same, equal values get equal pseudonyms in every document, and who has the key can reverse it.
 """
@@ -107,8 +107,21 @@ class Pseudonyms:
         return re.sub(r"\d", lambda _: next(new), text)
 
     def phone(self, text: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ (-])", text)
-        return self.digits("phone", text, keep=len(country[0]) - 1 if country else 0)
+        """Country codes stay, and the leading zero of numbers that are told by it."""
+        country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+        return self.digits("phone", text, keep=len(country[0]) - 1 if country else bool(re.fullmatch(_TRUNK, text)))
+
+    def social(self, text: str) -> str | None:
+        """Social security numbers, and taxpayer numbers (from 900 on) among themselves."""
+        area, group, serial = map(int, text.split("-"))
+        areas = [a for a in range(1, 1000) if a != 666 and (a >= 900) == (area >= 900)]
+        if area not in areas or not group or not serial:
+            return None
+        value = (areas.index(area) * 99 + group - 1) * 9999 + serial - 1
+        value = self.feistel.permute("social", value, len(areas) * 99 * 9999, self.back)
+        value, serial = divmod(value, 9999)
+        area, group = divmod(value, 99)
+        return f"{areas[area]:03}-{group + 1:02}-{serial + 1:04}"
 
     def address(self, text: str) -> str | None:
         octets = [int(x) for x in text.split(".")]
@@ -125,20 +138,29 @@ class Pseudonyms:
         return self.characters("token", text, ("0123456789abcdef",) if text == text.lower() else ("0123456789ABCDEF",))
 
     def date(self, text: str) -> str | None:
-        """ISO dates and day-first dates; the same day gets the same pseudonym in either form."""
+        """ISO dates and day-first dates; the same day gets the same pseudonym in either form.
+
+        A date that can only be month-first gets one that can only be month-first, too.
+        """
         parts = re.split(r"(\D)", text)
         iso = len(parts[0]) == 4
         day, month, year = (parts[4], parts[2], parts[0]) if iso else (parts[0], parts[2], parts[4])
+        month_first = not iso and int(month) > 12
+        if month_first:
+            day, month = month, day
         try:
             value = dt.date(int(year), int(month), int(day)).toordinal()
         except ValueError:
             return None
         if not FIRST_DAY <= value <= LAST_DAY:
             return None
-        new = self.feistel.permute("date", value - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, self.back)
-        shown = dt.date.fromordinal(new + FIRST_DAY)
+        while True:
+            value = FIRST_DAY + self.feistel.permute("date", value - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, self.back)
+            shown = dt.date.fromordinal(value)
+            if not month_first or shown.day > 12:
+                break
         day, month, year = f"{shown.day:02}", f"{shown.month:02}", f"{shown.year:04}"
-        return parts[1].join((year, month, day) if iso else (day, month, year))
+        return parts[1].join((year, month, day) if iso else (month, day, year) if month_first else (day, month, year))
 
     def replace(self, text: str) -> tuple[str, list[str]]:
         """The text with pseudonyms, and the kinds of the values replaced, in order."""
@@ -159,6 +181,16 @@ class Pseudonyms:
         return text, kinds
 
 
+_TRUNK = r"0\d{1,4}[ -]\d{5,8}"
+_PHONE = "|".join((
+    # With a country code, at least eight digits in groups.
+    r"\+(?=(?:[ .()-]{0,3}\d){8})\d{1,3}(?:[ .-]?\(\d{1,5}\)[ .-]?|[ .-]\d{1,5}[ .-])\d{2,8}(?:[ .-]\d{2,8}){0,4}",
+    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]\d{3,4}[ -]\d{3,8}",
+    r"(?:\(\d{2,4}\) ?|\d{2,4}\.)\d{3,4}[.-]\d{4,8}",  # 12.345.678 is an amount
+    r"\(\d{2,5}\)[ -]?\d{5,8}",
+    _TRUNK,
+))
+
 # Each kind's pattern and pseudonym. Where several begin at one place, the first here counts.
 _KINDS: dict[str, tuple[str, Callable[[Pseudonyms, str], str | None]]] = {
     "email": (r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,63})@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", Pseudonyms.email),
@@ -166,7 +198,8 @@ _KINDS: dict[str, tuple[str, Callable[[Pseudonyms, str], str | None]]] = {
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", Pseudonyms.address),
     "date": (r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d([./-])\d\d\1\d{4})(?![\d/-]|\.\d)", Pseudonyms.date),
     "account": (r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)", Pseudonyms.account),
-    "phone": (r"(?<![\w.])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]\d{3,4}[ -]\d{3,4}(?![\w]|[.-]\d)|\+\d{9,15}(?!\d)", Pseudonyms.phone),
+    "social": (r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w]|[.-]\d)", Pseudonyms.social),
+    "phone": (rf"(?<![\w.])(?:{_PHONE})(?![\w]|[.-]\d)|\+\d{{9,15}}(?!\d)", Pseudonyms.phone),
 }
 _DIGIT = re.compile(r"\d", re.ASCII)
 _EMAIL = re.compile(f"(?P<email>{_KINDS['email'][0]})")
