@@ -30,6 +30,13 @@ def test_languages_of_odd_rows(spark):
     assert {r["lang_pred"] for r in language.identify(odd_documents(spark), untaught).collect()} == {language.UNDETERMINED}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    few = [("aa", f"lorem ipsum dolor sit amet {word}") for word in ("uno", "duo", "tres", "quattuor", "quinque", "sex")] * 2_000
+    many = [("bb", f"the quick brown fox jumps over {i} dogs") for i in range(40)]
+    model = language.train(spark.createDataFrame(few + many, "lang string, text string"), per_language=20)
+    assert model.predict("lorem ipsum dolor")[0] == "aa" and model.predict("the brown fox")[0] == "bb"
+
+
 def test_codewords_differ():
     for n in (2, 4, 7, 8, 60):
         codes = language.codewords(n)

@@ -83,11 +83,11 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learns a model from `text` and `lang` of `labelled` rows; null texts and languages are passed over.
 
-    Learns from a sample of about `per_language` rows of each language, chosen by a hash of the
-    text, so the time and memory of training do not depend on the size of the table.
+    Learns from a sample of about `per_language` distinct texts of each language, chosen by a hash of
+    the text, so the time and memory of training do not depend on the size of the table or on copies.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("h"))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     languages = sorted(counts)
     codes = codewords(len(languages))
     if len(languages) < 2:
@@ -97,7 +97,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     for lang, n in counts.items():
         chosen |= (F.col("lang") == lang) & (F.pmod("h", F.lit(spread)) < int(spread * min(1.0, per_language / n)))
     # Each language's texts are split: most teach the bits, the rest tell how far to trust each bit.
-    sample = stored(rows.where(chosen).withColumn("trial", F.expr("pmod(shiftright(h, 30), 5) = 0")), "language-sample")
+    texts = rows.where(chosen).dropDuplicates(["lang", "h"])
+    sample = stored(texts.withColumn("trial", F.expr("pmod(shiftright(h, 30), 5) = 0")), "language-sample")
 
     def count(table: pa.Table) -> pa.Table:
         seen = np.zeros(BUCKETS, np.int64)
