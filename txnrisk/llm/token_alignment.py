@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ RANGE_CHARS = 1 << 16  # longer texts are cut into ranges of this size
 JOINED_FRAGMENTS = 16  # neighbours joined at once
 CHARS_AT_ONCE = 1 << 21  # shorter texts are aligned together until they are so long
 WORDS_AT_ONCE = 2_000  # new words encoded as one text
-KNOWN_WORDS = 300_000  # words kept per Python worker
+KNOWN_WORDS = 120_000  # words kept per Python worker
 KNOWN_CHARS = 40  # longer ones are encoded each time they are met
 
 # A space that begins a word, and one that doesn't: no token of either vocabulary spans the first kind.
@@ -140,8 +141,9 @@ class Aligner:
         new = [word for word in words - self.known.keys() if len(word) <= KNOWN_CHARS]
         if len(self.known) + len(new) > KNOWN_WORDS:  # words in use stay
             self.known = {word: self.known[word] for word in words & self.known.keys()}
-        together = [new[at : at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE)]
-        for some, fragment in zip(together, self.fragments([" ".join(some) for some in together])):
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            fragment = self.fragments([" ".join(some)])[0]
             cuts = None if fragment is None else self._word_cuts(fragment)
             if cuts is None or len(cuts) != len(some) + 1:  # a word that B doesn't give back, for instance
                 self.known.update(zip(some, map(self._described, self.fragments(some))))
@@ -199,12 +201,11 @@ def _align_short(docs: DataFrame, vocabularies: tuple[str, str]) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = aligner(*vocabularies)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            sizes = np.cumsum(list(map(len, texts)))
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // CHARS_AT_ONCE)) + 1):
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy())
+            for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(sizes // CHARS_AT_ONCE)) + 1):
                 if len(rows):
-                    part = slice(rows[0], rows[-1] + 1)
-                    yield _aligned_rows(batch.column(0)[part], list(of.describe(texts[part])))
+                    part = batch.slice(rows[0], len(rows))
+                    yield _aligned_rows(part.column(0), list(of.describe([t or "" for t in part.column(1).to_pylist()])))
 
     return docs.mapInArrow(align, ALIGNED)
 
