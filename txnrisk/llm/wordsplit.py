@@ -23,8 +23,11 @@ _WORD = regex.compile(
 )
 
 CACHED_WORDS = 500_000  # words kept per Python worker; a full cache drops what it can spare
+PIECES_AT_ONCE = 2_000  # new words encoded as one text
 CACHED_CHARS = 40  # longer words are encoded each time
 
+_SPACE = "Ġ"  # how byte-level vocabularies write a space
+
 
 def split_words(text: str) -> list[str]:
     """The words of a text, spaces included; joined they are the text."""
@@ -49,6 +52,9 @@ class TextEncoder:
         self.special_ids = added
         longest_first = sorted(added, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
+        tokens = vocabulary["model"]["vocab"]
+        self.spaced = np.zeros(max([*tokens.values(), *(t["id"] for t in vocabulary.get("added_tokens") or [])]) + 1, bool)
+        self.spaced[[i for token, i in tokens.items() if token.startswith(_SPACE)]] = True
         self.pieces = _Pieces(encode)
         self.met_again: set[str] = set()  # cached pieces that several groups of texts hold
 
@@ -95,7 +101,18 @@ class TextEncoder:
             kept = {piece: self.pieces[piece] for piece in self.met_again & self.pieces.keys()}
             self.pieces.clear()
             self.pieces.update(kept)
-        self.pieces.update(zip(new, encode_many([" " + piece for piece in new])))
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            some = new[at : at + PIECES_AT_ONCE]
+            self.pieces.update(zip(some, self._encode_joined(some, encode_many)))
+
+    def _encode_joined(self, pieces: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of each piece with a space before it, from one text of all: a piece begins at a token that does so."""
+        (joined,) = encode_many([" " + " ".join(pieces)])
+        starts = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
+        if len(starts) != len(pieces):
+            return encode_many([" " + piece for piece in pieces])
+        cuts = [*(4 * starts).tolist(), len(joined)]
+        return [joined[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def _encode_part(self, text: str) -> bytes:
         return self._join(text, text.split(" "))
