@@ -27,6 +27,7 @@ PIECES_AT_ONCE = 2_000  # new words encoded as one text
 CACHED_CHARS = 40  # longer words are encoded each time
 
 _SPACE = "Ġ"  # how byte-level vocabularies write a space
+_MARKS = ".,;:!?"
 
 
 def split_words(text: str) -> list[str]:
@@ -101,9 +102,14 @@ class TextEncoder:
             kept = {piece: self.pieces[piece] for piece in self.met_again & self.pieces.keys()}
             self.pieces.clear()
             self.pieces.update(kept)
-        for at in range(0, len(new), PIECES_AT_ONCE):
-            some = new[at : at + PIECES_AT_ONCE]
+        # A mark after a letter is a word of its own, so "word," is "word" and ",".
+        marked = [p for p in new if p[-1] in _MARKS and p[-2:-1].isalpha()]
+        plain = list({*new, *(p[:-1] for p in marked)} - self.pieces.keys() - set(marked))
+        for at in range(0, len(plain), PIECES_AT_ONCE):
+            some = plain[at : at + PIECES_AT_ONCE]
             self.pieces.update(zip(some, self._encode_joined(some, encode_many)))
+        marks = dict(zip(_MARKS, encode_many(list(_MARKS)))) if marked else {}
+        self.pieces.update((p, self.pieces[p[:-1]] + marks[p[-1]]) for p in marked)
 
     def _encode_joined(self, pieces: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
         """The ids of each piece with a space before it, from one text of all: a piece begins at a token that does so."""
