@@ -15,24 +15,34 @@ from txnrisk.workspace import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without a recognisable language, learnt from the labelled ones."""
+    """Drops documents without a recognisable language, learnt from the labelled ones.
+
+    Without any label, only null texts and texts without a letter go. A null `lang` teaches nothing.
+    """
     return language.in_one_language(docs, language.train(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Deletes later copies of repeated runs of lines, and documents of which nothing is left."""
-    cleaned = line_runs.without_repeated_lines(docs)
+    """Deletes later copies of repeated runs of lines, and documents of which nothing is left.
+
+    A null text stays null.
+    """
+    cleaned = line_runs.without_repeated_lines(docs.withColumnsRenamed({"removed_lines": "_given_removed_lines"}))
     emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = cleaned.where(F.coalesce(~emptied, F.lit(True))).withColumn("n_chars", F.length("text").cast("long"))
+    return kept.drop("removed_lines").withColumnsRenamed({"_given_removed_lines": "removed_lines"}).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the first document of every near-duplicate group."""
+    """Keeps the first document of every near-duplicate group; documents without an id all stay."""
     return simhash.keep_one_of_each_group(docs).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that hold a question of the benchmark, also with other numbers or names."""
+    """Drops documents that hold a question of the benchmark, also with other numbers or names.
+
+    Documents without an id all stay.
+    """
     leaks = templates.contaminated(docs, read_table(spark, tables, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 

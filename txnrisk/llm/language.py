@@ -154,14 +154,21 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     return rows.mapInArrow(predict, T.StructType(rows.drop("_text").schema.fields + T._parse_datatype_string(added).fields))
 
 
-def in_one_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def in_one_language(docs: DataFrame, model: LanguageModel, tell_from: int | None = LONG_ENOUGH) -> DataFrame:
     """`docs` without texts that have no language or hover between two; same columns.
 
-    A short text that is ambiguous stays: there is too little of it to tell.
+    An ambiguous text of fewer than `tell_from` characters stays, since there is too little of it to tell;
+    with None all of them stay. A model that has learnt no language only rejects null texts and those
+    without a letter. Repeated rows are each kept or dropped alike.
     """
-    found = identify(docs, model, keep=tuple(docs.columns))
-    mixed = F.col("ambiguous") & (F.length("text") >= LONG_ENOUGH)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ~mixed).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    apart = {name: f"_given_{name}" for name in ("lang_pred", "score", "ambiguous") if name in docs.columns}
+    given = docs.withColumnsRenamed(apart)
+    found = identify(given, model, keep=tuple(given.columns))
+    mixed = F.lit(False) if tell_from is None else F.col("ambiguous") & (F.length("text") >= tell_from)
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ~mixed).select(*given.columns)
+    return kept.withColumnsRenamed({new: name for name, new in apart.items()})
 
 
 def held_out(doc_id: Column) -> Column:
