@@ -9,7 +9,8 @@ other fields are kept. Unknown fields are ignored.
 
 This is Spark's own `from_json` in permissive mode, one parse per message. The
 parser stops after the first value, so the body is read as the only item of an
-array with a field after it: bodies with more than one object don't fit.
+array with a field after it: bodies with more than one object don't fit. A body
+that holds a closing bracket must also fit as a plain field.
 """
 
 from __future__ import annotations
@@ -46,12 +47,20 @@ def decode_column(value: Column | str, record: T.StructType) -> Column:
 
 def parse_object(value: Column | str, kind: T.DataType, shape=lambda item: item) -> Column:
     """The body parsed as one JSON object of type `kind` and passed to `shape`; anything else is null."""
-    framed = F.concat(F.lit('{"body":['), message_text(value), F.lit('],"end":1}'))
-    frame = T.StructType([T.StructField("body", T.ArrayType(kind)), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(framed, frame, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    whole = lambda p: (p["end"] == 1) & (F.size(p["body"]) == 1) & p["body"][0].isNotNull()
-    # Bound by `transform`, the parsed frame is computed once.
-    return F.transform(F.array(parsed), lambda p: F.when(whole(p), shape(p["body"][0])))[0]
+    end = T.StructField("end", T.IntegerType())
+    frame = T.StructType([T.StructField("body", T.ArrayType(kind)), end])
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+    def parsed(text: Column) -> Column:
+        framed = F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')), frame, options)
+        # A body with a bracket may close the array itself; as a plain field it then doesn't parse.
+        field = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')), T.StructType([end]), options)
+        closed = F.when(F.contains(text, F.lit("]")), F.coalesce(field["end"] == 1, F.lit(False))).otherwise(F.lit(True))
+        whole = lambda p: (p["end"] == 1) & (F.size(p["body"]) == 1) & p["body"][0].isNotNull() & closed
+        return F.transform(F.array(framed), lambda p: F.when(whole(p), shape(p["body"][0])))[0]
+
+    # Bound by `transform`, the text and the parsed frame are each computed once.
+    return F.transform(F.array(message_text(value)), parsed)[0]
 
 
 def decode(df: DataFrame, record: T.StructType, value: str = "value", keep=()) -> DataFrame:

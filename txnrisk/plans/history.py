@@ -15,7 +15,7 @@ from txnrisk.operators.metrics import rate_by
 from txnrisk.operators.metrics import roc_auc as exact_auc
 from txnrisk.operators.split import is_train_column
 from txnrisk.operators.synth import synthesize
-from txnrisk.schemas import BATCH_KEY
+from txnrisk.schemas import BATCH_KEY, FEATURES, LABEL
 from txnrisk.sources.history import (
     append_history,
     latest_batch_key,
@@ -111,13 +111,13 @@ def daily_training_batch(
     """A day of `n` synthetic labelled transactions, stored as that day's history partition.
 
     The day defaults to the one after the latest stored batch. The rows go into the history
-    store at `store`, by default a new one, replacing only that day.
+    store at `store`, by default a copy of the stored history, replacing only that day.
     """
     if batch_key is None:
         latest = stored_history(spark, sf_dir).agg(F.max(BATCH_KEY)).first()[0]
         day = _dt.date.fromisoformat(latest) + _dt.timedelta(days=1) if latest else _dt.date.today()
         batch_key = day.isoformat()
-    store = store or workspace.fresh_dir(spark, "daily-batch")
+    store = store or copy_to_store(spark, sf_dir, "daily-batch")
     append_history(synthesize(spark, n, batch_key), store, batch_key)
     return read_history(spark, store).where(F.col(BATCH_KEY) == batch_key)
 
@@ -128,7 +128,8 @@ def behaviour_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     Sums per id and batch come first, so running totals go over batches, not transactions, and a
     busy user or merchant costs one row per day.
     """
-    rows = distinct_transactions(stored_history(spark, sf_dir)).withColumn("batch", F.coalesce(BATCH_KEY, F.lit("")))
+    known = distinct_history(spark, sf_dir, "user_id", "merchant_id", "amount", LABEL, BATCH_KEY)
+    rows = known.withColumn("batch", F.coalesce(BATCH_KEY, F.lit("")))
     spent = F.when(~F.isnan("amount"), F.col("amount"))
     judged = F.when(F.col("is_fraud").isin(0, 1), F.col("is_fraud"))
     out = rows.select("transaction_id", "batch", "user_id", "merchant_id")
@@ -152,31 +153,34 @@ def behaviour_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Rules, labels and split --------------------------------------------------------
 
 
-def distinct_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return distinct_transactions(stored_history(spark, sf_dir))
+def distinct_history(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """Every stored transaction once, with its id and the given columns (all if none are given); only those are shuffled."""
+    history = stored_history(spark, sf_dir)
+    return distinct_transactions(history.select("transaction_id", *columns) if columns else history)
 
 
 def risk_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six risk flags of every stored transaction."""
-    return distinct_history(spark, sf_dir).select(
+    return distinct_history(spark, sf_dir, *FEATURES).select(
         "transaction_id", *[c.alias(n) for n, c in risk_flag_columns().items()]
     )
 
 
 def risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The integer risk percentage of every stored transaction."""
-    return distinct_history(spark, sf_dir).select("transaction_id", risk_pct_column().alias("risk_pct"))
+    return distinct_history(spark, sf_dir, *FEATURES).select("transaction_id", risk_pct_column().alias("risk_pct"))
 
 
 def fraud_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A freshly drawn fraud label for every stored transaction."""
-    scored = distinct_history(spark, sf_dir).select("transaction_id", risk_pct_column().alias("risk_pct"))
+    scored = distinct_history(spark, sf_dir, *FEATURES).select("transaction_id", risk_pct_column().alias("risk_pct"))
     return scored.withColumn("is_fraud", fraud_label_column("risk_pct", "transaction_id"))
 
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The side of every stored transaction: training (about 80%) or held out."""
-    return distinct_history(spark, sf_dir).select("transaction_id", is_train_column().alias("is_train"))
+    ids = distinct_transactions(stored_history(spark, sf_dir).select("transaction_id"))
+    return ids.select("transaction_id", is_train_column().alias("is_train"))
 
 
 # Label quality --------------------------------------------------------------------
@@ -184,7 +188,7 @@ def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labelled_with_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
-        distinct_history(spark, sf_dir)
+        distinct_history(spark, sf_dir, *FEATURES, LABEL, BATCH_KEY)
         .where(F.col("is_fraud").isin(0, 1))
         .withColumn("risk_pct", risk_pct_column())
     )

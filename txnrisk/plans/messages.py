@@ -208,19 +208,21 @@ def outbox_dedupe(
     return render_notifications(first_per_key(alerts, "transaction_id", "msg_id"), sender, recipient)
 
 
-def recover_lost_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Transactions predicted as fraud without an alert message; their alerts are published to a new topic.
+def recover_lost_alerts(spark: SparkSession, sf_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Publishes an alert for every transaction predicted as fraud that has none, and returns these alerts.
 
-    One alert for each, from its earliest fraud prediction. Returns the published alerts.
+    One alert for each, from its earliest fraud prediction. They go to `topic`, by default a new one.
+    Alerts that the topic already holds count too, so a second run publishes nothing.
     """
+    topic = topic or Topic.directory(f"{workspace.fresh_dir(spark, 'recovered-alerts')}/alerts", name="alerts")
     frauds = flagged(decoded_predictions(spark, sf_dir)).where(F.col("transaction_id").isNotNull())
     first = first_per_key(frauds.select("msg_id", "transaction_id", "user_id", "merchant_id", "amount", "prediction"),
                           "transaction_id", "msg_id")
-    alerted = decoded_alerts(spark, sf_dir).select("transaction_id").distinct()
-    lost = to_alerts(first.join(alerted, "transaction_id", "left_anti"))
-    topic = Topic.directory(f"{workspace.fresh_dir(spark, 'recovered-alerts')}/alerts", name="alerts")
+    published = decode(read_topic(spark, topic, EARLIEST, stream=False), ALERT)
+    alerted = decoded_alerts(spark, sf_dir).select("transaction_id").union(published.select("transaction_id")).distinct()
+    lost = workspace.checkpointed(to_alerts(first.join(alerted, "transaction_id", "left_anti")))
     write_topic(encode(lost, ALERT, keep_nulls=True), topic)
-    return decode(read_topic(spark, topic, EARLIEST, stream=False), ALERT)
+    return lost
 
 
 # The same results in plain SQL ---------------------------------------------------

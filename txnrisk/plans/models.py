@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from txnrisk import workspace
 from txnrisk.functions.features import valid_features
 from txnrisk.functions.messages import decode, encode
+from txnrisk.functions.times import utc_day
 from txnrisk.operators.alerts import flagged, to_alerts, to_predictions
 from txnrisk.operators.dedupe import distinct_transactions, drop_replayed
 from txnrisk.operators.metrics import roc_auc
@@ -59,8 +60,9 @@ def training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train
 
 
-def heldout_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, test = split(usable_rows(distinct_transactions(stored_history(spark, sf_dir))))
+def heldout_rows(spark: SparkSession, sf_dir: str, *keep: str) -> DataFrame:
+    """The held-out side among distinct usable history rows, with further columns to keep."""
+    _, test = split(usable_rows(distinct_transactions(stored_history(spark, sf_dir).select(*MODEL_ROW, *keep))))
     return test
 
 
@@ -103,7 +105,7 @@ def stored_history_forest(spark: SparkSession, sf_dir: str) -> tuple[str, int, P
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature vector of every distinct usable stored transaction, as doubles."""
-    rows = distinct_transactions(stored_history(spark, sf_dir)).where(valid_features())
+    rows = distinct_transactions(stored_history(spark, sf_dir).select("transaction_id", *FEATURES)).where(valid_features())
     return feature_array(rows, keep=("transaction_id",))
 
 
@@ -139,14 +141,14 @@ def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rescore_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores every distinct usable stored transaction with the history forest."""
-    rows = distinct_transactions(stored_history(spark, sf_dir))
+    rows = distinct_transactions(stored_history(spark, sf_dir).select(*MODEL_ROW))
     scored, _ = score(rows, history_forest(spark, sf_dir))
     return scored.select("transaction_id", "is_fraud", "score", "prediction")
 
 
 def holdout_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert records for the held-out transactions the forest predicts as fraud."""
-    scored, _ = score(heldout_rows(spark, sf_dir), history_forest(spark, sf_dir))
+    scored, _ = score(heldout_rows(spark, sf_dir, "user_id", "merchant_id"), history_forest(spark, sf_dir))
     return to_alerts(flagged(scored))
 
 
@@ -341,7 +343,7 @@ def alert_threshold_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prediction_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per day, how far the landed predictions agree with the forest fitted on history as it is now."""
+    """Per UTC day, how far the landed predictions agree with the forest fitted on history as it is now."""
     landed_rows = drop_replayed(landed(spark, sf_dir, PREDICTION_MESSAGES))
     kind = T.StructType([PREDICTION["transaction_id"], PREDICTION["prediction"]])
     predicted = decode(landed_rows, kind, "payload", keep=("msg_ts",)).where(
@@ -355,7 +357,7 @@ def prediction_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     rescored = scored.select("transaction_id", F.col("prediction").cast("int").alias("now"))
     return (
         predicted.join(rescored, "transaction_id", "left")
-        .groupBy(F.to_date("msg_ts").alias("day"))
+        .groupBy(utc_day("msg_ts").alias("day"))
         .agg(
             F.count("*").alias("landed"),
             F.count("now").alias("compared"),
@@ -375,7 +377,7 @@ def behaviour_model_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = behaviour_features(spark, sf_dir).na.fill(-1.0)
     extra = tuple(c for c in known.columns if c != "transaction_id")
     rows = usable_rows(distinct_transactions(stored_history(spark, sf_dir).select(*MODEL_ROW)))
-    train, test = split(workspace.checkpointed(rows.join(known.distinct(), "transaction_id")))
+    train, test = split(workspace.checkpointed(rows.join(known, "transaction_id")))
     sizes = train.count(), test.count()
     report = []
     for name, features in (("base", FEATURES), ("extended", (*FEATURES, *extra))):

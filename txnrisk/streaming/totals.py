@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk import workspace
 from txnrisk.functions.messages import decode
+from txnrisk.functions.times import utc_hour
 from txnrisk.schemas import PREDICTION
 from txnrisk.sources.topics import LATEST, Topic, read_topic
 
@@ -24,15 +25,15 @@ SCORED = T.StructType([PREDICTION["amount"], PREDICTION["prediction"]])
 
 
 def hourly_totals(messages: DataFrame) -> DataFrame:
-    """Scored and flagged messages per hour of `msg_ts`; each `msg_id` counts once.
+    """Scored and flagged messages per UTC hour of `msg_ts`; each `msg_id` counts once.
 
     A null or NaN amount adds nothing. There is no watermark, since a message counts in its hour
     however late it comes, so a stream remembers the ids of all scored messages: use a state
     store that keeps them on disk (RocksDB) for large topics.
     """
     scored = decode(messages, SCORED, keep=("msg_id", "msg_ts")).where("prediction in (0, 1)")
-    once = scored.selectExpr(
-        "msg_id", "date_trunc('hour', msg_ts) hour_start", "prediction", "if(prediction = 1, nanvl(amount, 0), 0) lost"
+    once = scored.select(
+        "msg_id", utc_hour("msg_ts").alias("hour_start"), "prediction", F.expr("if(prediction = 1, nanvl(amount, 0), 0) lost")
     ).dropDuplicates(["msg_id"])
     return once.groupBy("hour_start").agg(
         F.count("*").alias("scored"),
