@@ -9,10 +9,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.test_delivery import SCALES, messages
+from tests.test_brute_force import decode_py
+from tests.test_delivery import SCALES, cut, messages, usable
 from txnrisk.operators.spread import spread_risk
-from txnrisk.plans import insights, models
-from txnrisk.schemas import FEATURES, TRANSACTION
+from txnrisk.plans import history as history_jobs
+from txnrisk.plans import insights, models, streams
+from txnrisk.schemas import FEATURES, PREDICTION, TRANSACTION
+from txnrisk.sources.topics import EARLIEST, Topic
+from txnrisk.streaming import top_merchants
+from txnrisk.streaming.runs import AVAILABLE_NOW, await_all
 
 
 @pytest.fixture(params=SCALES)
@@ -112,3 +117,62 @@ def test_user_reach_is_close_to_the_true_number(spark, folder):
         true = len(set().union(*(paid.get((user, day - dt.timedelta(days=i)), ()) for i in range(7))))
         off.append(max(0, abs(found[user, day] - true) - 1) / true)
     assert max(off) <= 0.15 and np.quantile(off, 0.99) <= 0.05
+
+
+def flagged_payments(folder):
+    rows = pq.read_table(os.path.join(folder, "prediction_messages.parquet")).column("payload").to_pylist()
+    decoded = (dict(zip([f.name for f in PREDICTION.fields], decode_py(body, PREDICTION))) for body in rows)
+    return Counter(m["merchant_id"] for m in decoded if m["prediction"] == 1 and m["merchant_id"] is not None)
+
+
+def assert_top(found, counts, k, slack):
+    assert len(found) == min(k, len(counts))
+    assert all(abs(n - counts[merchant]) <= slack for merchant, n in found.items())
+    left_out = max((n for merchant, n in counts.items() if merchant not in found), default=0)
+    assert left_out <= min(counts[merchant] for merchant in found) + 2 * slack
+
+
+def test_top_merchants_equal_the_counts(spark, folder):
+    counts = flagged_payments(folder)
+    assert_top(dict(map(tuple, streams.live_top_merchants(spark, folder).collect())), counts, 10, sum(counts.values()) / 1000)
+    assert_top(dict(map(tuple, streams.live_top_merchants(spark, folder, 10_000).collect())), counts, 10_000, 0)
+
+
+def test_top_merchants_survive_small_batches_restarts_and_repeated_ones(spark, sf_small, scratch):
+    table = os.path.join(scratch, "landed")
+    cut(os.path.join(sf_small, "prediction_messages.parquet"), table, 4, (2, 0, 3, 1))
+    start = lambda: await_all([top_merchants.start_top_merchants(
+        spark, Topic.landed_table(table, maxFilesPerTrigger="1"), f"{scratch}/state", f"{scratch}/check", AVAILABLE_NOW, EARLIEST)])
+    start()
+    commits = os.path.join(scratch, "check", "stream", "commits")
+    for name in ("3", ".3.crc"):  # as if the job had died after the last micro-batch's write
+        os.remove(os.path.join(commits, name))
+    start()
+    assert_top(dict(map(tuple, top_merchants.read_top_merchants(spark, f"{scratch}/state", 5).collect())), flagged_payments(sf_small), 5, 0)
+
+
+def test_calibrated_scores_rise_and_match_the_risk(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = insights.calibrated_scores(spark, folder).join(
+        models.decoded_messages(spark, folder).distinct().select("msg_id", history_jobs.risk_pct_column().alias("risk")), "msg_id").collect()
+    assert len({r["msg_id"] for r in rows}) == len(rows)
+    in_order = [r["probability"] for r in sorted(rows, key=lambda r: (r["score"], r["probability"]))]
+    assert all(0 <= p <= 1 for p in in_order) and all(a <= b for a, b in itertools.pairwise(in_order))
+    for chosen in ([r for r in rows if r["probability"] < 0.3], [r for r in rows if r["probability"] >= 0.6]):
+        if len(chosen) >= 1000:
+            assert abs(np.mean([r["probability"] for r in chosen]) - np.mean([r["risk"] / 100 for r in chosen])) <= 0.04
+
+
+def test_input_drift_equals_comparing_all_shares(spark, folder):
+    days = defaultdict(list)
+    for m in messages(folder, "txn_messages", TRANSACTION):
+        if usable(m):
+            days[m["msg_ts"].date()].append(m)
+    past = [r for r in history(folder) if usable(r)]
+    found = {(r["day"], r["input"]): (r["records"], r["distance"]) for r in insights.input_drift(spark, folder).collect()}
+    assert found.keys() == {(day, name) for day in days for name in FEATURES}
+    for (day, name), (records, distance) in found.items():
+        live, known = (np.sort([float(r[name]) for r in rows]) for rows in (days[day], past))
+        at = np.concatenate([live, known])
+        shares = [np.searchsorted(v, at, side="right") / len(v) for v in (live, known)]
+        assert records == len(live) and abs(distance - np.abs(shares[0] - shares[1]).max()) < 1e-9

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,3 +144,12 @@ def score(df: DataFrame, model: PipelineModel, on_invalid: str = "quarantine") -
         "prediction", (F.col("score") > 0.5).cast("int")
     )
     return scored.drop(VECTOR, "rawPrediction", "probability"), rejected
+
+
+def calibrate(scored: DataFrame, label: str = LABEL) -> IsotonicRegressionModel:
+    """The non-decreasing function from score to fraud share that fits the labelled rows best.
+
+    Rows of equal score are added up first, so the fit sees each score once.
+    """
+    levels = scored.groupBy("score").agg(F.avg(F.col(label).cast("double")).alias("share"), F.count("*").cast("double").alias("n"))
+    return IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n", predictionCol="probability").fit(levels)

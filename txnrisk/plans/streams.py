@@ -25,6 +25,7 @@ from txnrisk.streaming.alerting import read_counts, start_alerting
 from txnrisk.streaming.notifying import start_notifying
 from txnrisk.streaming.runs import AVAILABLE_NOW, await_all
 from txnrisk.streaming.scoring import PREVIEW_COLUMNS, Preview, start_scoring
+from txnrisk.streaming.top_merchants import read_top_merchants, start_top_merchants
 from txnrisk.streaming.totals import read_totals, start_totals
 
 
@@ -162,3 +163,11 @@ def live_fraud_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = landed_topic(sf_dir, PREDICTION_MESSAGES)
     await_all([start_totals(spark, source, f"{run}/totals", f"{run}/checkpoint", AVAILABLE_NOW, EARLIEST)])
     return read_totals(spark, f"{run}/totals")
+
+
+def live_top_merchants(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The `k` merchants with the most flagged payments, as the running stream leaves them."""
+    run = workspace.fresh_dir(spark, "top-merchants")
+    source = landed_topic(sf_dir, PREDICTION_MESSAGES)
+    await_all([start_top_merchants(spark, source, f"{run}/state", f"{run}/checkpoint", AVAILABLE_NOW, EARLIEST)])
+    return read_top_merchants(spark, f"{run}/state", k)

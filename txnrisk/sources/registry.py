@@ -15,6 +15,7 @@ import json
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from txnrisk.schemas import MODEL_VERSION
 MARKER = "_COMPLETE"
 DESCRIPTION = "_VERSION.json"
 MODEL_DIR = "model"
+CALIBRATION_DIR = "calibration"
 
 
 def _stamp(ts: _dt.datetime) -> int:
@@ -145,3 +147,13 @@ def saved_figures(spark: SparkSession, root: str, version: int) -> dict | None:
     if not workspace.exists(spark, f"{path}/{MARKER}"):
         return None
     return (workspace.read_json(spark, f"{path}/{DESCRIPTION}") or {}).get("figures")
+
+
+def save_calibration(root: str, version: int, calibration: IsotonicRegressionModel) -> None:
+    """Stores the calibration of a model's scores with its version; each version has one."""
+    calibration.write().save(f"{root.rstrip('/')}/v={version}/{CALIBRATION_DIR}")
+
+
+def load_calibration(root: str, version: int) -> IsotonicRegressionModel:
+    """The calibration stored with a model version."""
+    return IsotonicRegressionModel.load(f"{root.rstrip('/')}/v={version}/{CALIBRATION_DIR}")
