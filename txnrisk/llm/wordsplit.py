@@ -22,7 +22,8 @@ _WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-CACHED_WORDS = 500_000  # words kept per Python worker; a full cache drops what it can spare
+CACHED_WORDS = 500_000  # words kept per Python worker
+LEARNT_WORDS = 250_000  # the same where texts are encoded together; a full cache drops what it can spare
 PIECES_AT_ONCE = 2_000  # new words encoded as one text
 CACHED_CHARS = 40  # longer words are encoded each time
 
@@ -96,8 +97,8 @@ class TextEncoder:
         known = pieces & self.pieces.keys()
         self.met_again |= known
         new = [p for p in pieces - known if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
-        if len(self.pieces) + len(new) > CACHED_WORDS:  # words met once go first
-            if len(self.met_again) > CACHED_WORDS * 3 // 4:
+        if len(self.pieces) + len(new) > LEARNT_WORDS:  # words met once go first
+            if len(self.met_again) > LEARNT_WORDS * 3 // 4:
                 self.met_again = known
             kept = {piece: self.pieces[piece] for piece in self.met_again & self.pieces.keys()}
             self.pieces.clear()
