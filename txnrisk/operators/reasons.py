@@ -32,13 +32,6 @@ class TreePaths:
     base: float
     depth: int
 
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(rows), np.int64)
-        for _ in range(self.depth):
-            below = rows[np.arange(len(rows)), self.feature[node]] <= self.threshold[node]
-            node = np.where(below, self.left[node], self.right[node])
-        return node
-
 
 def tree_paths(tree, features: int = len(FEATURES)) -> TreePaths:
     """Reads the nodes of a fitted classification tree."""
@@ -72,11 +65,18 @@ def score_reasons(scored: DataFrame, model: PipelineModel, key: str = "msg_id")
     """
     trees = [tree_paths(tree) for tree in model.stages[-1].trees]
     base = sum(tree.base for tree in trees) / len(trees)
+    # Plain arrays, so that Python workers need not import this library.
+    arrays = [(t.feature, t.threshold, t.left, t.right, t.credits, t.depth) for t in trees]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[2:]])
-            credits = sum(tree.credits[tree.leaves(rows)] for tree in trees) / len(trees)
+            credits, each = np.zeros((len(rows), len(FEATURES))), np.arange(len(rows))
+            for feature, threshold, left, right, of_node, depth in arrays:
+                node = np.zeros(len(rows), np.int64)
+                for _ in range(depth):
+                    node = np.where(rows[each, feature[node]] <= threshold[node], left[node], right[node])
+                credits += of_node[node] / len(arrays)
             values = pa.array(credits.reshape(-1).astype(np.float64))
             ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(FEATURES))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.ListArray.from_arrays(ends, values)], [key, "score", "credits"])
