@@ -1,8 +1,10 @@
 """History store, registry and retraining on small made-up batches."""
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.model import TrainingDataError
@@ -11,6 +13,7 @@ from txnrisk.plans.retrain import run_cycle
 from txnrisk.schemas import HISTORY, LABELLED, names
 from txnrisk.sources import registry
 from txnrisk.sources.history import append_history, read_history, repair_history, store_history
+from txnrisk.workspace import files_state
 
 
 def rows(df):
@@ -55,6 +58,29 @@ def test_repair_keeps_one_copy(spark, scratch):
     assert read_history(spark, path).select("transaction_id").distinct().count() == 30
 
 
+def test_repair_leaves_undamaged_days_alone(spark, scratch):
+    path = os.path.join(scratch, "hist")
+    fine, twice, moved = (synthesize(spark, 20, f"2025-01-0{day}") for day in (1, 2, 4))
+    again = moved.withColumn("batch_key", F.lit("2025-01-05"))  # a whole day stored under another day, too
+    parts = [fine, twice, twice.limit(7), moved, again]
+    store_history(reduce(DataFrame.unionByName, parts), path)
+    before = files_state(spark, f"{path}/batch_key=2025-01-01")
+    repaired = repair_history(spark, path, os.path.join(scratch, "staging"))
+    assert rows(repaired) == rows(fine.unionByName(twice).unionByName(moved))
+    assert files_state(spark, f"{path}/batch_key=2025-01-01") == before
+    # A store without repeats is not written at all.
+    before = files_state(spark, path)
+    assert repair_history(spark, path, os.path.join(scratch, "unused")).count() == 60
+    assert files_state(spark, path) == before
+
+
+def test_saves_of_one_second_get_different_versions(spark, scratch, monkeypatch):
+    first = registry._claim_version(spark, scratch, None)
+    stale = iter([first, first + 1])  # the next save listed the versions before the first one was claimed
+    monkeypatch.setattr(registry, "_next_version", lambda *_: next(stale))
+    assert registry._claim_version(spark, scratch, None) == first + 1
+
+
 def test_synthetic_batch_is_reproducible_and_in_range(spark):
     a = synthesize(spark, 2000, "2025-02-01")
     b = synthesize(spark, 2000, "2025-02-01", num_partitions=3)

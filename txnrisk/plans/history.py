@@ -100,7 +100,7 @@ def history_union(
 
 
 def history_repair_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrites a copy of history with every transaction once, and returns it."""
+    """Repairs the damaged days of a copy of history, so that every transaction appears once, and returns it."""
     store = copy_to_store(spark, sf_dir, "history-repair")
     return repair_history(spark, store, workspace.fresh_dir(spark, "history-repair-staging"))
 

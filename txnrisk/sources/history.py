@@ -8,6 +8,8 @@ Rows from before batches had keys sit in the null partition.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,20 +97,37 @@ def training_set(new: DataFrame, history: DataFrame | None, use_history: bool =
 
 
 def repair_history(spark: SparkSession, path: str, staging: str) -> DataFrame:
-    """Rewrites a history so that every stored transaction appears once.
-
-    Repeats of one transaction are identical rows, so any copy may stay, even
-    when the copies sit under different days. The repaired table is first
-    written to `staging` (a fresh folder) and then replaces the whole store,
-    so the store is never read and written by one job; until the replacement
-    has finished, `staging` holds the complete repaired history to restore
-    from.
+    """Makes every transaction of a history store appear once, rewriting only days with surplus copies.
+
+    Repeats of one transaction are identical rows, so any copy may stay; of copies under
+    different days the earliest day's stays, a missing day counting as the earliest. Damaged days are
+    found from ids and days alone. Their repaired rows are first written to `staging` (a fresh
+    folder) and then replace those days, so no job reads the rows that it replaces.
     """
     stored = read_history(spark, path)
-    stored.dropDuplicates(["transaction_id"]).write.mode("errorifexists").partitionBy(
-        BATCH_KEY
-    ).parquet(staging)
-    spark.read.schema(HISTORY).parquet(staging).select(*names(HISTORY)).write.mode(
-        "overwrite"
-    ).partitionBy(BATCH_KEY).parquet(path)
+    per_day = stored.groupBy("transaction_id", BATCH_KEY).agg(F.count("*").alias("n"))
+    repeated = workspace.checkpointed(
+        per_day.groupBy("transaction_id")
+        .agg(F.min(F.struct(BATCH_KEY)).alias("kept"), F.collect_list(F.struct(BATCH_KEY, "n")).alias("days"))
+        .where("size(days) > 1 or days[0].n > 1")
+    )
+    surplus = F.expr(f"explode(filter(days, d -> d.n > 1 or not d.{BATCH_KEY} <=> kept.{BATCH_KEY}))")
+    damaged = {r[0] for r in repeated.select(surplus.alias("d")).select(f"d.{BATCH_KEY}").distinct().collect()}
+    if not damaged:
+        return stored
+
+    in_damaged = F.col(BATCH_KEY).isin([day for day in damaged if day is not None])
+    if None in damaged:
+        in_damaged = F.col(BATCH_KEY).isNull() | in_damaged
+    kept = repeated.select(F.col("transaction_id").alias("id"), "kept")
+    rows = stored.where(in_damaged).join(kept, F.col("transaction_id").eqNullSafe(F.col("id")), "left")
+    rows = rows.where(f"kept is null or {BATCH_KEY} <=> kept.{BATCH_KEY}").dropDuplicates(["transaction_id"])
+    store_history(rows, staging)
+
+    repaired = read_history(spark, staging)
+    repaired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_KEY).parquet(path)
+    emptied = damaged - {r[0] for r in repaired.select(BATCH_KEY).distinct().collect()}
+    for folder in workspace.list_dirs(spark, path) if emptied else ():
+        if unquote(folder.partition("=")[2]) in emptied:  # replacing a day by no rows needs a write of its own
+            repaired.drop(BATCH_KEY).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
     return read_history(spark, path)

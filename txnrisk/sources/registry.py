@@ -23,6 +23,7 @@ from txnrisk import workspace
 from txnrisk.schemas import MODEL_VERSION
 
 MARKER = "_COMPLETE"
+CLAIM = "_CLAIMED"
 DESCRIPTION = "_VERSION.json"
 MODEL_DIR = "model"
 CALIBRATION_DIR = "calibration"
@@ -83,6 +84,14 @@ def _next_version(spark: SparkSession, root: str, known: DataFrame | None) -> in
     return _stamp(nxt)
 
 
+def _claim_version(spark: SparkSession, root: str, known: DataFrame | None) -> int:
+    """A new version number that no other save gets, even one of the same second."""
+    while True:
+        version = _next_version(spark, root, known)
+        if workspace.create_once(spark, f"{root.rstrip('/')}/v={version}/{CLAIM}"):
+            return version
+
+
 def reserve_versions(spark: SparkSession, root: str, n: int, known: DataFrame | None = None) -> list[int]:
     """`n` increasing version numbers above every existing one, for saves made in parallel.
 
@@ -111,12 +120,12 @@ def save_model(
     Returns the new version's catalog entry.
     """
     if version is None:
-        version = _next_version(spark, root, known)
+        version = _claim_version(spark, root, known)
     path = f"{root.rstrip('/')}/v={version}"
     if workspace.exists(spark, f"{path}/{MARKER}"):
         raise FileExistsError(f"model version {version} already exists at {path}")
     # What an unfinished save left stays where it is.
-    folder = MODEL_DIR if not workspace.exists(spark, path) else f"{MODEL_DIR}-{uuid.uuid4().hex[:8]}"
+    folder = MODEL_DIR if not workspace.exists(spark, f"{path}/{MODEL_DIR}") else f"{MODEL_DIR}-{uuid.uuid4().hex[:8]}"
     saved_at = _dt.datetime.now(_dt.timezone.utc)
     forest = model.stages[-1]
     desc = {

@@ -128,6 +128,12 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file; False if there is one already."""
+    fs, p = _fs(spark, path)
+    return bool(fs.createNewFile(p))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
