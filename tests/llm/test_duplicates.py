@@ -1,5 +1,6 @@
 """Line runs, SimHash groups and benchmark leaks against brute force."""
 
+import functools
 import random
 from collections import defaultdict
 
@@ -155,3 +156,18 @@ def test_joined_and_spelt_numbers_may_change(spark):
     assert leaks(spark, [item], [other, item]) == {(0, 0): (1.0, True), (1, 0): (1.0, False)}
     for word in "thirteen fourteen fifteen sixteen seventeen eighteen nineteen sixty seventy eighty ninety".split():
         assert templates.canonical(word)[1] == templates.NUMBER
+
+
+def test_names_and_numbers_may_change_their_number_of_words(spark):
+    item = ("Mary Ann sells 12 red apples at the market and John Smith buys half of them before noon, "
+            "so how many apples does Mary Ann bring home?")
+    change = lambda *new: functools.reduce(lambda t, pair: t.replace(*pair), zip(("Mary Ann", "12", "John Smith"), new), item)
+    docs = [
+        change("Eve", "12", "Tom"), change("Mary Ann", "forty two", "Tom"), "A Question " + change("Eva Lee Roe", "7", "Tom") + " Answer 12",
+        "Exercise 3 " + item, change("Eve", "12", "Eve"), "Tom Roe sells apples and Eve buys some before noon at home.",
+    ]
+    found = leaks(spark, [item], docs)
+    assert {doc: changed for (doc, _), (_, changed) in found.items()} == {0: True, 1: True, 2: True, 3: False}
+    named = "Tom Smith lives next to a river with many old boats on it"  # begins with a name that runs on in the document
+    assert leaks(spark, [named], ["He met Anna " + named + " Street.", "By Eve Roe lives next to a river with many old boats on it"]) == {
+        (0, 0): (1.0, False), (1, 0): (1.0, True)}

@@ -2,7 +2,9 @@
 
 Words are canonicalised: numbers, names and units become typed placeholders (slots), the rest is
 lower-cased. Windows of the resulting template are matched between benchmark items and
-documents by a hash join. Windows with few plain words, as in a row of numbers, would match by
+documents by a hash join. There are two templates of every text. The word template keeps names as words and
+gives every number a slot of its own. The slot template also makes names slots, and the words of one
+name or number share a slot, so that "John Smith" may become "Eve" and "12" "forty two". Windows with few plain words, as in a row of numbers, would match by
 chance: they match as they are, or together with the nearest window that has enough plain
 words. A match counts if its slots are consistent: wherever the item repeats a value, the
 document repeats its replacement, and different names have different ones. Different numbers
@@ -51,7 +53,8 @@ SENTENCE_WORDS = frozenset(
 )
 _JOINED = re.compile(r"(\d+)([^\W\d_]+)")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-HIT_SCHEMA = "id long, template long, place int, windows int, slots array<string>"
+HIT_SCHEMA = "id long, merged int, template long, place int, windows int, slots array<string>"
+OTHER, DIGITS, SPELT, NAMED = range(4)  # what decides whether neighbouring words share a slot
 
 
 def parts(word: str) -> tuple[str, ...]:
@@ -87,6 +90,7 @@ class Templates:
         self.ids: dict[str, int] = {}  # of a word's two parts, the second in the upper half; -1 for none
         self.bare: list[str] = []
         self.hashes = np.zeros((3, 1 << 12), np.uint64)  # without and with names as slots, and as it is
+        self.kind = np.zeros(1 << 12, np.uint8)
         self.literal = np.zeros((2, 1 << 12), bool)
 
     def _learn(self, words: set[str]) -> None:
@@ -105,10 +109,12 @@ class Templates:
         if at == self.hashes.shape[1]:
             self.hashes = np.hstack([self.hashes, np.zeros_like(self.hashes)])
             self.literal = np.hstack([self.literal, np.zeros_like(self.literal)])
+            self.kind = np.hstack([self.kind, np.zeros_like(self.kind)])
         for k, form in enumerate(forms):
             self.hashes[k, at] = xxhash.xxh64_intdigest(form)
             self.literal[k, at] = form[0] != "<"
         self.hashes[2, at] = xxhash.xxh64_intdigest(bare)
+        self.kind[at] = {NUMBER: DIGITS if bare.isdecimal() else SPELT, NAME: NAMED}.get(forms[1], OTHER)
         return at
 
     def words(self, text: str) -> np.ndarray:
@@ -122,29 +128,40 @@ class Templates:
         halves = ids.view("<i4")
         return halves[halves >= 0]
 
-    def windows(self, ids: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of windows and their hashes: by either template, and as they are where values make up most of one.
+    def starts(self, ids: np.ndarray, merged: int) -> np.ndarray:
+        """Where the words of a template start: everywhere, or with the words of a name or number merged.
+
+        Number words go on a number, as in 3 million or forty two; digits begin a new one.
+        """
+        if not merged or not len(ids):
+            return np.arange(len(ids))
+        kind = self.kind[ids]
+        before, own = kind[:-1], kind[1:]
+        goes_on = (own == SPELT) & ((before == SPELT) | (before == DIGITS)) | (own == NAMED) & (before == NAMED)
+        return np.flatnonzero(np.append(True, ~goes_on))
+
+    def windows(self, ids: np.ndarray, size: int, merged: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of windows of one template and their hashes, in the word template also as they are where values make up most.
 
         A window with few plain words is hashed together with the nearest one before it and
-        after it that has enough. Every place comes at least once.
+        after it that has enough. Every place comes at least once if any window has enough.
         """
         count = len(ids) - size + 1
         if count < 1:
             return
-        for k in range(2):
-            mixed, plain = self._mixed(k, ids, size), np.cumsum(np.append(0, self.literal[k][ids]))
-            enough = plain[size:] - plain[:count] >= min(MIN_LITERALS, size)
-            places, sparse = np.flatnonzero(enough), np.flatnonzero(~enough)
-            yield places, mixed[places]
-            if not len(sparse):
-                continue
-            if k == 0:
-                yield sparse, self._mixed(2, ids, size)[sparse]
-            after = np.searchsorted(places, sparse)
-            for near, there in ((after - 1, after > 0), (after, after < len(places))):
-                own, other = sparse[there], places[near[there]]
-                both = (mixed[own] * _ODD + mixed[other]) * _ODD + (own - other).astype(np.uint64)
-                yield own, _finished(both)
+        mixed, plain = self._mixed(merged, ids, size), np.cumsum(np.append(0, self.literal[merged][ids]))
+        enough = plain[size:] - plain[:count] >= min(MIN_LITERALS, size)
+        places, sparse = np.flatnonzero(enough), np.flatnonzero(~enough)
+        yield places, mixed[places]
+        if not len(sparse):
+            return
+        if not merged:
+            yield sparse, self._mixed(2, ids, size)[sparse]
+        after = np.searchsorted(places, sparse)
+        for near, there in ((after - 1, after > 0), (after, after < len(places))):
+            own, other = sparse[there], places[near[there]]
+            both = (mixed[own] * _ODD + mixed[other]) * _ODD + (own - other).astype(np.uint64)
+            yield own, _finished(both)
 
     def _mixed(self, k: int, ids: np.ndarray, size: int) -> np.ndarray:
         """Hashes of all windows by one form of the words."""
@@ -155,13 +172,14 @@ class Templates:
             mixed = mixed[: len(ids) - size + 1] * _ODD + mixed[size - length :]
         return _finished(mixed + np.uint64(3 * size + k))
 
-    def slots(self, ids: np.ndarray, place: int, size: int) -> list[str]:
-        """The words at every position of a window, to compare slots by."""
-        return [self.bare[i] for i in ids[place : place + size]]
+    def slots(self, ids: np.ndarray, starts: np.ndarray, place: int, size: int) -> list[str]:
+        """What stands at every position of a window, to compare slots by."""
+        bounds = [*starts[place : place + size + 1].tolist(), len(ids)]
+        return [" ".join(self.bare[i] for i in ids[a:b]) for a, b in zip(bounds[:size], bounds[1:])]
 
 
-def _windows(texts: DataFrame, sizes: tuple[int, ...], seen: bytes | None) -> DataFrame:
-    """Template windows of `texts` (id, text); with a bitmap `seen`, only those in it.
+def _windows(texts: DataFrame, sizes: tuple[list[int], list[int]], seen: bytes | None) -> DataFrame:
+    """Windows of both templates of `texts` (id, text); with a bitmap `seen`, only those in it, of the given sizes.
 
     Without a bitmap every text is an item: it has windows of WINDOW words, or one of its own length.
     """
@@ -173,20 +191,23 @@ def _windows(texts: DataFrame, sizes: tuple[int, ...], seen: bytes | None) -> Da
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = templates.words(text.as_py() or "")
-                for size in sizes if bitmap is not None else (min(WINDOW, len(ids)),):
-                    for places, hashes in templates.windows(ids, size) if size else ():
-                        if bitmap is not None:
-                            low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                            hit = np.flatnonzero(bitmap[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
-                            places, hashes = places[hit], hashes[hit]
-                        rows += [
-                            (key, h, p, len(ids) - size + 1, templates.slots(ids, p, size))
-                            for p, h in zip(places.tolist(), hashes.view(np.int64).tolist())
-                        ]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()))
-            columns = zip(*rows) if rows else [()] * 5
+                for merged in range(2):
+                    starts = templates.starts(ids, merged)
+                    count = len(starts)
+                    for size in sizes[merged] if bitmap is not None else (min(WINDOW, count),):
+                        for places, hashes in templates.windows(ids[starts], size, merged) if size else ():
+                            if bitmap is not None:
+                                low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+                                hit = np.flatnonzero(bitmap[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                                places, hashes = places[hit], hashes[hit]
+                            rows += [
+                                (key, merged, h, p, count - size + 1, templates.slots(ids, starts, p, size))
+                                for p, h in zip(places.tolist(), hashes.view(np.int64).tolist())
+                            ]
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()))
+            columns = zip(*rows) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["id", "template", "place", "windows", "slots"]
+                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["id", "merged", "template", "place", "windows", "slots"]
             )
 
     return texts.mapInArrow(find, HIT_SCHEMA)
@@ -196,33 +217,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     """Pairs doc_id, item_id of documents that hold a benchmark item, perhaps re-parameterised.
 
     Also returns the share of the item's windows found in place and whether the document's
-    version has other numbers, names or units. Every exact copy is found; an item without a window
-    of MIN_LITERALS plain words is found in no other form. Null texts match nothing. Repeated rows
-    count once; other columns are ignored.
+    version has other numbers, names or units, also of another number of words. Every exact copy is
+    found; an item without a window of MIN_LITERALS plain words is found in no other form. A name or number
+    at either end of an item may run on into the document's own words and is then not compared. Null texts
+    match nothing. Repeated rows count once; other columns are ignored.
     """
     spark = docs.sparkSession
     items = stored(
-        _windows(benchmark.selectExpr("cast(item_id as long) id", "text").where("id is not null").distinct(), (), None),
+        _windows(benchmark.selectExpr("cast(item_id as long) id", "text").where("id is not null").distinct(), ([], []), None),
         "benchmark-templates",
     )
     low = (1 << FILTER_BITS) - 1
     bitmap = np.zeros(1 << FILTER_BITS, bool)
     for row in items.select(F.col("template").bitwiseAND(low).alias("bit")).distinct().toLocalIterator():
         bitmap[row["bit"]] = True  # at most one row for each bit of the bitmap
-    sizes = tuple(r["n"] for r in items.select(F.size("slots").alias("n")).distinct().collect())
-    if not sizes:
+    found = items.select("merged", F.size("slots").alias("n")).distinct().collect()
+    sizes = tuple(sorted(r["n"] for r in found if r["merged"] == merged) for merged in range(2))
+    if not found:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, changed boolean")
     hits = _windows(
         docs.selectExpr("cast(doc_id as long) id", "text"), sizes, np.packbits(bitmap, bitorder="little").tobytes()
     )
-    matches = hits.alias("d").join(items.alias("i"), "template").where("size(d.slots) = size(i.slots)").selectExpr(
-        "d.id doc_id", "i.id item_id", "d.place - i.place as shift", "i.place place", "i.windows windows",
+    matches = hits.alias("d").join(items.alias("i"), ["merged", "template"]).where("size(d.slots) = size(i.slots)").selectExpr(
+        "d.id doc_id", "i.id item_id", "merged", "d.place - i.place as shift", "i.place place", "i.windows windows",
         "i.slots theirs", "d.slots ours",
     )
     # Value pairs in place. The template is equal, so only slots can differ.
-    placed = matches.groupBy("doc_id", "item_id", "shift").agg(
+    compared = F.expr(
+        "filter(arrays_zip(theirs, ours), (v, at) -> not (merged = 1 and contains(v.ours, ' ')"
+        " and (place + at = 0 or place + at = windows + size(theirs) - 2)))"
+    )
+    placed = matches.groupBy("doc_id", "item_id", "merged", "shift").agg(
         F.count_distinct("place").alias("found"), F.first("windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("theirs", "ours")))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_set(compared))).alias("values"),
+        F.bool_or(F.col("theirs") != F.col("ours")).alias("changed"),
     )
     named = f"not startswith(v.theirs, '{VALUE}')"
     consistent = F.expr(
@@ -232,8 +260,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     return (
         placed.where(F.col("found") >= min_share * F.col("windows")).where(consistent)
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.col("found") / F.col("windows")).alias("share"),
-             F.min(F.expr("exists(values, v -> v.theirs != v.ours)")).alias("changed"))
+        .agg(F.max(F.struct((F.col("found") / F.col("windows")).alias("share"), (~F.col("changed")).alias("same"))).alias("best"))
+        .selectExpr("doc_id", "item_id", "best.share share", "not best.same changed")
     )
 
 
