@@ -27,6 +27,7 @@ from txnrisk.llm.wordsplit import TextEncoder, split_words
 from txnrisk.workspace import read_table
 
 START = 0
+REMEMBERED_ARCS = 1 << 20  # looked up before; forgotten when there are more
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, round_trip boolean"
 
 
@@ -119,6 +120,8 @@ class Automaton:
                 if token in self.state_of and stop not in dead:
                     arc = (state, token)
                     if arc not in self._allowed:
+                        if len(self._allowed) >= REMEMBERED_ARCS:
+                            self._allowed.clear()
                         self._allowed[arc] = self._may_follow(state, token)
                     if self._allowed[arc]:
                         break
