@@ -8,8 +8,10 @@ same, equal values get equal pseudonyms in every document, and who has the key c
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Iterator
 
@@ -21,7 +23,14 @@ from txnrisk.workspace import read_table
 ROUNDS = 8
 KEY_SETTING = "spark.txnrisk.pseudonymKey"
 TRIAL_KEY = "public key for trial runs"
-FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+# The days of 1900 to 2099: up to the 12th of a month, which could also be read as a month, and later ones.
+_ALL_DAYS = range(dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal())
+DAYS = tuple([d for d in _ALL_DAYS if (dt.date.fromordinal(d).day > 12) == later] for later in (False, True))
+# Country calling codes of two digits. Those of one digit are 1 and 7, all others have three.
+TWO_DIGIT_COUNTRIES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+    "81 82 84 86 90 91 92 93 94 95 98".split()
+)
 
 
 class Feistel:
@@ -108,8 +117,10 @@ class Pseudonyms:
 
     def phone(self, text: str) -> str:
         """Country codes stay, and the leading zero of numbers that are told by it."""
-        country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-        return self.digits("phone", text, keep=len(country[0]) - 1 if country else bool(re.fullmatch(_TRUNK, text)))
+        if text[0] != "+":
+            return self.digits("phone", text, keep=bool(re.fullmatch(_TRUNK, text)))
+        start = re.sub(r"\D", "", text)[:2]
+        return self.digits("phone", text, keep=1 if start[0] in "17" else 2 if start in TWO_DIGIT_COUNTRIES else 3)
 
     def social(self, text: str) -> str | None:
         """Social security numbers, and taxpayer numbers (from 900 on) among themselves."""
@@ -138,9 +149,9 @@ class Pseudonyms:
         return self.characters("token", text, ("0123456789abcdef",) if text == text.lower() else ("0123456789ABCDEF",))
 
     def date(self, text: str) -> str | None:
-        """ISO dates and day-first dates; the same day gets the same pseudonym in either form.
+        """ISO dates, day-first dates and those that can only be month-first; a day has one pseudonym in all forms.
 
-        A date that can only be month-first gets one that can only be month-first, too.
+        Days after the 12th are permuted among themselves, so that the result is read in the same form.
         """
         parts = re.split(r"(\D)", text)
         iso = len(parts[0]) == 4
@@ -152,13 +163,11 @@ class Pseudonyms:
             value = dt.date(int(year), int(month), int(day)).toordinal()
         except ValueError:
             return None
-        if not FIRST_DAY <= value <= LAST_DAY:
+        if value not in _ALL_DAYS:
             return None
-        while True:
-            value = FIRST_DAY + self.feistel.permute("date", value - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, self.back)
-            shown = dt.date.fromordinal(value)
-            if not month_first or shown.day > 12:
-                break
+        later = int(day) > 12
+        place = self.feistel.permute(f"date{later}", bisect.bisect_left(DAYS[later], value), len(DAYS[later]), self.back)
+        shown = dt.date.fromordinal(DAYS[later][place])
         day, month, year = f"{shown.day:02}", f"{shown.month:02}", f"{shown.year:04}"
         return parts[1].join((year, month, day) if iso else (month, day, year) if month_first else (day, month, year))
 
@@ -240,5 +249,8 @@ def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
     The key comes from the session setting `spark.txnrisk.pseudonymKey`; without it a public
     trial key is used, which hides nothing from a reader of this file.
     """
-    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set: the public trial key hides nothing", KEY_SETTING)
+        key = TRIAL_KEY
     return pseudonymise(read_table(spark, tables, "documents"), key)
