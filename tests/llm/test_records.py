@@ -32,14 +32,25 @@ def test_archive_round_trip(spark, monkeypatch, scratch):
     assert got == sorted(expected, key=str)
     assert {r["page_id"]: r["payload"] for r in found}[7].decode() == rows[6][2]
     # Both spellings of the URL have one key, found by the index alone.
-    assert sorted(c["page_id"] for c in warc.look_up(spark, scratch + "/w", "http://b.example.com/x?q=1")) == [2, 5]
-    assert warc.look_up(spark, scratch + "/w", "http://nowhere.example.com/") == []
+    assert sorted(c["page_id"] for c in warc.look_up(spark, scratch + "/w", "http://b.example.com/x?q=1").collect()) == [2, 5]
+    assert warc.look_up(spark, scratch + "/w", "http://nowhere.example.com/").count() == 0
+
+
+def test_look_up_of_a_url_with_captures_in_many_blocks(spark, monkeypatch, scratch):
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 2)
+    pages = spark.range(40).selectExpr("id page_id", "concat('http://x.example.com/', if(id % 3 = 0, 'hot', string(id))) url", "'' html")
+    warc.write_archives(pages, scratch + "/w")
+    found = lambda path: sorted(c["page_id"] for c in warc.look_up(spark, scratch + "/w", "http://x.example.com/" + path).collect())
+    assert found("hot") == list(range(0, 40, 3))
+    assert [found(str(i)) for i in (1, 2, 38)] == [[1], [2], [38]]
+    records = warc.read_records(warc.look_up(spark, scratch + "/w", "http://x.example.com/hot"), scratch + "/w")
+    assert records.where("url = 'http://x.example.com/hot'").count() == 14
 
 
 def test_archive_of_no_pages(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch + "/w")
     assert warc.read_records(warc.all_captures(spark, scratch + "/w"), scratch + "/w").count() == 0
-    assert warc.look_up(spark, scratch + "/w", "http://a.example.com") == []
+    assert warc.look_up(spark, scratch + "/w", "http://a.example.com").count() == 0
 
 
 def test_network_permutes_every_set_without_fixed_values():
@@ -84,6 +95,19 @@ def test_further_forms_of_personal_data_are_replaced():
     assert Pseudonyms("k").replace(plain) == (plain, [])
 
 
+def test_one_day_and_one_number_keep_one_pseudonym_in_all_forms():
+    # Made-up dates and phone numbers for the test.
+    digits = lambda text: re.sub(r"\D", "", text)
+    for key in map(str, range(200)):
+        swap = lambda text: Pseudonyms(key).replace(text)[0]
+        month, day, year = swap("12/31/2024").split("/")
+        assert swap("2024-12-31") == f"{year}-{month}-{day}" and swap("31.12.2024") == f"{day}.{month}.{year}"
+        year, month, day = swap("2024-03-05").split("-")
+        assert swap("05/03/2024") == f"{day}/{month}/{year}"
+        assert digits(swap("+1 017 555 7713")) == digits(swap("+10175557713")) == digits(swap("+1 (017) 555-7713"))
+        assert digits(swap("+49 170 1234567")) == digits(swap("+491701234567"))
+
+
 def test_pseudonyms_of_odd_rows(spark, sf_mid):
     docs = odd_documents(spark)
     assert pseudonymise(docs, "k").where("size(replaced) = 0").select("doc_id", "text").exceptAll(docs.select("doc_id", "text")).count() == 0

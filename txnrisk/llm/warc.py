@@ -2,8 +2,8 @@
 
 Archives hold one compressed record per page; a payload that another page has already is
 stored once and revisited. The index sorts captures by reversed-host URL key into
-compressed blocks. A sparse directory keeps the first key of every block, so a lookup is a
-binary search, one range read of a block and one of the record.
+compressed blocks. A sparse directory keeps the first and last key of every block. A look-up takes the
+blocks whose range holds the key, reads just those and finds the captures in them by binary search.
 
 Archives and blocks are written by the executors through Arrow's file systems (local and shared
 disks, HDFS, S3, GCS). A file only counts once its task's rows are in a committed table.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 import json
+import operator
 import re
 import uuid
 import zlib
@@ -30,8 +31,9 @@ from txnrisk.workspace import fresh_dir, read_table
 REVISIT_BYTES = 100  # smaller payloads are always stored
 BLOCK_CAPTURES = 3_000
 READ_AHEAD = 1 << 20  # records this near each other are read in one go
+TASK_BYTES = 16_000_000  # of an archive that one task reads back
 CAPTURE_SCHEMA = "url_key string, page_id long, url string, file string, offset long, length long"
-DIRECTORY_SCHEMA = "first_key string, captures int, file string, offset long, length long"
+DIRECTORY_SCHEMA = "first_key string, last_key string, captures int, file string, offset long, length long"
 RECORD_SCHEMA = (
     "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 )
@@ -149,7 +151,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
                 part = lines[start : start + BLOCK_CAPTURES]
                 data = _gzip("\n".join(map(json.dumps, part)).encode())
                 out.write(data)
-                rows.append((part[0]["url_key"], len(part), name, at, len(data)))
+                rows.append((part[0]["url_key"], part[-1]["url_key"], len(part), name, at, len(data)))
                 at += len(data)
             yield _rows(rows, blocks)
         if out is not None:
@@ -166,29 +168,38 @@ def _read_block(folder: str, name: str, offset: int, length: int) -> list[dict]:
         return [json.loads(line) for line in zlib.decompress(file.read_at(length, offset), 31).decode().split("\n")]
 
 
-def look_up(spark: SparkSession, folder: str, url: str) -> list[dict]:
-    """The captures of one URL: binary search in the directory, then range reads of its blocks."""
-    directory = spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{folder}/directory").orderBy("first_key").collect()
-    key, firsts = url_key(url), [row["first_key"] for row in directory]
-    # A key may begin at the end of the block before and go on over several.
-    blocks = directory[max(0, bisect.bisect_left(firsts, key) - 1) : bisect.bisect_right(firsts, key)]
-    found = [c for b in blocks for c in _read_block(folder, b["file"], b["offset"], b["length"])]
-    return [capture for capture in found if capture["url_key"] == key]
-
-
-def all_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture, read from the index blocks that the directory lists."""
+def _captures(directory: DataFrame, folder: str, key: str | None = None) -> DataFrame:
+    """The captures in the blocks of `directory`; with a key, only those that have it."""
     schema = _arrow(CAPTURE_SCHEMA)
 
     def unblock(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(_read_block(folder, row["file"], row["offset"], row["length"]), schema)
+                found = _read_block(folder, row["file"], row["offset"], row["length"])
+                if key is not None:
+                    by_key = operator.itemgetter("url_key")
+                    found = found[bisect.bisect_left(found, key, key=by_key) : bisect.bisect_right(found, key, key=by_key)]
+                yield pa.RecordBatch.from_pylist(found, schema)
 
-    directory = spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{folder}/directory")
     return directory.mapInArrow(unblock, CAPTURE_SCHEMA)
 
 
+def _directory(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{folder}/directory")
+
+
+def look_up(spark: SparkSession, folder: str, url: str) -> DataFrame:
+    """The captures of one URL. The directory is sorted, so Spark skips the parts that can't hold the key."""
+    key = url_key(url)
+    blocks = _directory(spark, folder).where((F.col("first_key") <= key) & (F.col("last_key") >= key))
+    return _captures(blocks, folder, key)
+
+
+def all_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every capture, read from the index blocks that the directory lists."""
+    return _captures(_directory(spark, folder), folder)
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The archive records of captures, as rows of RECORD_SCHEMA; captures of a file are read in its order."""
     schema = _arrow(RECORD_SCHEMA)
@@ -212,7 +223,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     rows, size = [], 0
             yield _rows(rows, schema)
 
-    places = captures.select("file", "offset", "length").repartition("file", F.expr("offset div 16000000"))
+    # The number of tasks follows the archives' size, which adaptive execution can't see in these small rows.
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = captures.select("file", "offset", "length").repartition(tasks, "file", F.expr(f"offset div {TASK_BYTES}"))
     return places.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
