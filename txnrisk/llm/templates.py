@@ -186,7 +186,7 @@ def _windows(texts: DataFrame, sizes: tuple[list[int], list[int]], seen: bytes |
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        bitmap = None if seen is None else np.frombuffer(seen, np.uint8)
+        bitmap = None if seen is None else np.unpackbits(np.frombuffer(seen, np.uint8), bitorder="little").view(bool)
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -194,11 +194,11 @@ def _windows(texts: DataFrame, sizes: tuple[list[int], list[int]], seen: bytes |
                 for merged in range(2):
                     starts = templates.starts(ids, merged)
                     count = len(starts)
+                    heads = ids[starts] if count < len(ids) else ids
                     for size in sizes[merged] if bitmap is not None else (min(WINDOW, count),):
-                        for places, hashes in templates.windows(ids[starts], size, merged) if size else ():
+                        for places, hashes in templates.windows(heads, size, merged) if size else ():
                             if bitmap is not None:
-                                low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                                hit = np.flatnonzero(bitmap[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                                hit = np.flatnonzero(bitmap[(hashes & np.uint64((1 << FILTER_BITS) - 1)).view(np.int64)])
                                 places, hashes = places[hit], hashes[hit]
                             rows += [
                                 (key, merged, h, p, count - size + 1, templates.slots(ids, starts, p, size))
