@@ -23,7 +23,7 @@ _WORD = regex.compile(
 )
 
 CACHED_WORDS = 500_000  # words kept per Python worker
-LEARNT_WORDS = 250_000  # the same where texts are encoded together; a full cache drops what it can spare
+LEARNT_WORDS = 1_000_000  # the same where texts are encoded together, which takes some 30 bytes a word
 PIECES_AT_ONCE = 2_000  # new words encoded as one text
 CACHED_CHARS = 40  # longer words are encoded each time
 
@@ -58,7 +58,7 @@ class TextEncoder:
         self.spaced = np.zeros(max([*tokens.values(), *(t["id"] for t in vocabulary.get("added_tokens") or [])]) + 1, bool)
         self.spaced[[i for token, i in tokens.items() if token.startswith(_SPACE)]] = True
         self.pieces = _Pieces(encode)
-        self.met_again: set[str] = set()  # cached pieces that several groups of texts hold
+        self.learnt = _Learnt()
 
     def encode(self, text: str) -> bytes:
         if self.special is None or not self.special.search(text):
@@ -70,21 +70,19 @@ class TextEncoder:
         """Encodes texts together: each distinct piece is looked up once, and new ones go through one call."""
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        pieces, codes = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().copy()
-        self._learn(set(pieces), encode_many)
-        spaces = np.array([not piece or piece[0].isspace() for piece in pieces], bool)
-        ids = [b"" if space else self.pieces[piece] for piece, space in zip(pieces, spaces.tolist())]
+        pieces, codes = words.dictionary, words.indices.to_numpy().copy()
+        first = pc.utf8_slice_codeunits(pieces, 0, 1)
+        spaces = pc.or_(pc.equal(first, ""), pc.utf8_is_space(first)).to_numpy(zero_copy_only=False)
+        ids, sizes = self._piece_ids(pieces, spaces, encode_many)
         # What stands before a text's first space has no space in front, so it is encoded on its own.
         codes[bounds[:-1]] = np.arange(len(pieces), len(pieces) + len(texts))
-        ids += encode_many([text.split(" ", 1)[0] for text in texts])
+        heads = encode_many([text.split(" ", 1)[0] for text in texts])
+        ids = np.append(ids, np.frombuffer(b"".join(heads), "<u4"))
+        sizes = np.append(sizes, np.fromiter(map(len, heads), np.int64, len(heads)) // 4)
         spaces = np.append(spaces, np.zeros(len(texts), bool))
 
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        counts, starts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
-        ends = np.append(0, np.cumsum(counts))
-        joined = np.frombuffer(b"".join(ids), "<u4")
-        joined = joined[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
-        cuts = (4 * ends[bounds]).tolist()
+        joined = _runs(ids, (np.cumsum(sizes) - sizes)[codes], sizes[codes]).tobytes()
+        cuts = (4 * np.append(0, np.cumsum(sizes[codes]))[bounds]).tolist()
         whole = np.logical_or.reduceat(spaces[codes], bounds[:-1]).tolist() if texts else []
         special = self.special.search if self.special else lambda text: None
         return [
@@ -92,34 +90,35 @@ class TextEncoder:
             for text, uncut, start, end in zip(texts, whole, cuts, cuts[1:])
         ]
 
-    def _learn(self, pieces: set[str], encode_many: Callable[[list[str]], list[bytes]]) -> None:
-        """Caches the pieces that are new. Very long ones are left to be encoded when they are met."""
-        known = pieces & self.pieces.keys()
-        self.met_again |= known
-        new = [p for p in pieces - known if p and not p[0].isspace() and len(p) <= CACHED_CHARS]
-        if len(self.pieces) + len(new) > LEARNT_WORDS:  # words met once go first
-            if len(self.met_again) > LEARNT_WORDS * 3 // 4:
-                self.met_again = known
-            kept = {piece: self.pieces[piece] for piece in self.met_again & self.pieces.keys()}
-            self.pieces.clear()
-            self.pieces.update(kept)
+    def _piece_ids(self, pieces: pa.Array, spaces: np.ndarray, encode_many: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces one after another, and how many each has; none for those in `spaces`."""
         # A mark after a letter is a word of its own, so "word," is "word" and ",".
-        marked = [p for p in new if p[-1] in _MARKS and p[-2:-1].isalpha()]
-        plain = list({*new, *(p[:-1] for p in marked)} - self.pieces.keys() - set(marked))
-        for at in range(0, len(plain), PIECES_AT_ONCE):
-            some = plain[at : at + PIECES_AT_ONCE]
-            self.pieces.update(zip(some, self._encode_joined(some, encode_many)))
-        marks = dict(zip(_MARKS, encode_many(list(_MARKS)))) if marked else {}
-        self.pieces.update((p, self.pieces[p[:-1]] + marks[p[-1]]) for p in marked)
-
-    def _encode_joined(self, pieces: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-        """The ids of each piece with a space before it, from one text of all: a piece begins at a token that does so."""
+        mark = pc.index_in(pc.utf8_slice_codeunits(pieces, -1), value_set=pa.array(list(_MARKS)))
+        marked = pc.and_(pc.is_valid(mark), pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces, -2, -1)))
+        stems = pc.if_else(marked, pc.utf8_rtrim(pieces, characters=_MARKS), pieces)
+        stems = pc.if_else(pa.array(spaces), pa.scalar(None, pa.string()), stems).dictionary_encode()
+        ids, starts, sizes = self.learnt.look_up(stems.dictionary, lambda new: self._encode_joined(new, encode_many))
+        at = pc.fill_null(stems.indices, len(starts)).to_numpy()
+        starts, sizes = np.append(starts, 0)[at], np.append(sizes, 0)[at]
+        marked = marked.to_numpy(zero_copy_only=False) & ~spaces
+        both = sizes + marked
+        found = _runs(ids, starts, both)  # one id too many where a mark follows
+        marks = np.frombuffer(b"".join(encode_many(list(_MARKS))), "<u4")
+        found[np.cumsum(both)[marked] - 1] = marks[pc.fill_null(mark, 0).to_numpy()[marked]]
+        return found, both
+
+    def _encode_joined(self, pieces: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces with a space before each, and how many each has, from one text of all.
+
+        A piece begins at a token that begins with a space.
+        """
         (joined,) = encode_many([" " + " ".join(pieces)])
-        starts = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
-        if len(starts) != len(pieces):
-            return encode_many([" " + piece for piece in pieces])
-        cuts = [*(4 * starts).tolist(), len(joined)]
-        return [joined[start:end] for start, end in zip(cuts, cuts[1:])]
+        ids = np.frombuffer(joined, "<u4")
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) == len(pieces):
+            return ids, np.diff(starts, append=len(ids))
+        single = encode_many([" " + piece for piece in pieces])
+        return np.frombuffer(b"".join(single), "<u4"), np.array([len(i) // 4 for i in single], np.int64)
 
     def _encode_part(self, text: str) -> bytes:
         return self._join(text, text.split(" "))
@@ -132,6 +131,43 @@ class TextEncoder:
             return self.encode_plain(text)
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of `values` one after another; what lies behind the last value reads as that value."""
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    return values.take(at, mode="clip") if len(values) else np.zeros(len(at), "<u4")
+
+
+class _Learnt:
+    """Words and their ids in a few arrays. When there are too many, short ones met in most groups of texts stay."""
+
+    def __init__(self):
+        self.words, self.met = pa.array([], pa.string()), np.zeros(0, np.int32)
+        self.ids, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def look_up(self, words: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it those of each of the distinct `words` start and how many they are."""
+        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().copy()
+        missing = np.flatnonzero(at < 0)
+        self.met[at[at >= 0]] += 1
+        new = words.take(pa.array(missing))
+        parts = [encode(new.slice(i, PIECES_AT_ONCE).to_pylist()) for i in range(0, len(new), PIECES_AT_ONCE)]
+        at[missing] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words, self.met = pa.concat_arrays([self.words, new]), np.append(self.met, np.ones(len(new), np.int32))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in parts)])
+        self.sizes = np.concatenate([self.sizes, *(sizes for _, sizes in parts)])
+        ids, starts, sizes = self.ids, np.cumsum(self.sizes) - self.sizes, self.sizes
+        if len(self.words) > LEARNT_WORDS or self.words.nbytes > LEARNT_WORDS * CACHED_CHARS:
+            self._forget(starts)
+        return ids, starts[at], sizes[at]
+
+    def _forget(self, starts: np.ndarray) -> None:
+        short = np.flatnonzero(pc.utf8_length(self.words).to_numpy() <= CACHED_CHARS)
+        kept = np.sort(short[np.argsort(-self.met[short], kind="stable")[: LEARNT_WORDS // 2]])
+        self.ids, self.sizes = _runs(self.ids, starts[kept], self.sizes[kept]), self.sizes[kept]
+        self.words, self.met = self.words.take(pa.array(kept)), self.met[kept] // 2
+
+
 class _Pieces(dict):
     """Ids of what stands between two spaces, the space before it included."""
 
