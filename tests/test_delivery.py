@@ -1,6 +1,7 @@
 """Jobs that follow messages through the topics, against plain-Python versions over whole tables."""
 
 import datetime as dt
+import json
 import os
 import shutil
 from collections import defaultdict
@@ -150,6 +151,25 @@ def test_results_survive_small_batches_disorder_and_restarts(spark, sf_small, sc
     assert read_overdue(spark, f"{scratch}/verdicts", middle).count() == len(early)
 
 
+def test_live_burst_reports_keep_to_the_days_around_their_batch(spark, scratch):
+    """A user's old burst isn't reported again with new payments; the full list still has both."""
+    topic = Topic.landed_table(os.path.join(scratch, "txn_messages"))
+    for batch, day in enumerate((1, 20)):
+        # Payments made up for the test.
+        rows = [
+            (10 * batch + i, 0, 10 * batch + i, dt.datetime(2025, 3, day, 12, i), None,
+             json.dumps({"transaction_id": f"t{batch}{i}", "user_id": "u", "merchant_id": f"m{i}", "amount": 5.0}).encode())
+            for i in range(3)
+        ]
+        landed = "msg_id long, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, payload binary"
+        spark.createDataFrame(rows, landed).coalesce(1).write.mode("append").parquet(topic.path)
+        await_all([start_bursts(spark, topic, f"{scratch}/payments", f"{scratch}/reports", f"{scratch}/checkpoint",
+                                trigger=AVAILABLE_NOW, starting=EARLIEST)])
+    assert sorted(r["started_at"].day for r in read_bursts(spark, f"{scratch}/payments").collect()) == [1, 20]
+    reports = spark.read.parquet(f"{scratch}/reports").orderBy("batch_id").collect()
+    assert [r["started_at"].day for r in reports] == [1, 20]
+
+
 def test_model_in_force_equals_plain_python(spark, folder):
     versions = pq.read_table(os.path.join(folder, "model_versions.parquet")).to_pylist()
     expected = []
