@@ -27,7 +27,7 @@ from txnrisk.workspace import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-SEGMENTS = 16  # more make longer join keys, 28 bits for two differing ones, and more keys a fingerprint
+SEGMENTS = 8
 SEGMENT_BITS = 64 // SEGMENTS
 PAIRED_MEMBERS = 48  # larger candidate groups are linked through one-bit variants instead of pairs
 HASHES_AT_ONCE = 1 << 18
@@ -101,8 +101,6 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     within = F.lit(True)
     for length in range(equal + 1, SEGMENTS):
         budget = length * max_bits // SEGMENTS
-        if (length + 1) * max_bits // SEGMENTS == budget:
-            continue  # the next longer chain has the same budget, so it rules out all that this one does
         for i in range(SEGMENTS):
             mask = _as_long(sum(((1 << SEGMENT_BITS) - 1) << (SEGMENT_BITS * ((i + k) % SEGMENTS)) for k in range(length)))
             within &= (F.col("chain") != i) | (F.bit_count(apart.bitwiseAND(F.lit(mask))) <= budget)
