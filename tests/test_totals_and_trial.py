@@ -47,6 +47,17 @@ def test_totals_go_on_after_a_restart(spark, scratch):
     assert sorted(rows) == [(10, 4, 4, 7.5), (11, 1, 0, 0.0)]
 
 
+def test_no_single_task_aggregates_the_totals(spark, sf_small, scratch):
+    source = Topic.landed_table(os.path.join(sf_small, "prediction_messages.parquet"))
+    query = start_totals(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"), AVAILABLE_NOW, EARLIEST)
+    await_all([query])
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dropping repeated ids and adding up the hours both keep a task for each partition.
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages].count(partitions) == 2
+
+
 def test_trial_compares_models_on_the_same_rows(spark, sf_mid):
     base, extended = sorted(models.behaviour_model_trial(spark, sf_mid).collect())
     assert (base.model, base.num_features, extended.model, extended.num_features) == ("base", 7, "extended", 11)

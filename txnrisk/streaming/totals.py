@@ -53,7 +53,9 @@ def start_totals(
     """Starts the stream that keeps the totals in the folder `totals`."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.coalesce(1).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(totals)
+        # Only the finished totals go to one task, which writes one small file; `coalesce` would
+        # make that task aggregate all partitions too, with the memory of each.
+        changed.repartition(1).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(totals)
 
     messages = read_topic(spark, source, starting, stream=True, checkpoint=checkpoint, keep=("msg_id", "msg_ts"))
     writer = hourly_totals(messages).writeStream.outputMode("update").foreachBatch(publish)
