@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.odd_rows import no_documents, odd_documents
@@ -81,6 +83,23 @@ def test_words_aligned_together_equal_words_aligned_alone(aligner):
     assert aligner.known == {word: aligner._described(aligner.fragments([word])[0]) for word in words}
 
 
+def test_many_new_words_take_little_memory():
+    class Table:
+        def mapInArrow(self, function, schema):
+            return function
+
+    align = token_alignment._align_short(Table(), tuple(vocabularies()))
+    texts = [" ".join(f"word{i}" for i in range(start, start + 500)) for start in range(0, 150_000, 500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    token_alignment.aligner(*vocabularies())  # its vocabularies don't count
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in align(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 42 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_fragments_join_in_any_grouping(aligner):
     """Ranges that end inside tokens leave open ends, which their neighbours complete."""
     whole = aligner.fragments(["Unbelievably straightforward tokenisation, naïvely reassembled 東京"])[0]

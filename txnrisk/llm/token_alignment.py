@@ -30,9 +30,9 @@ from txnrisk.workspace import read_table
 
 RANGE_CHARS = 1 << 16  # longer texts are cut into ranges of this size
 JOINED_FRAGMENTS = 16  # neighbours joined at once
-CHARS_AT_ONCE = 1 << 21  # shorter texts are aligned together until they are so long
+CHARS_AT_ONCE = 1 << 19  # shorter texts are aligned together until they are so long
 WORDS_AT_ONCE = 2_000  # new words encoded as one text
-KNOWN_WORDS = 120_000  # words kept per Python worker
+KNOWN_WORDS = 100_000  # words kept per Python worker
 KNOWN_CHARS = 40  # longer ones are encoded each time they are met
 
 # A space that begins a word, and one that doesn't: no token of either vocabulary spans the first kind.
@@ -97,6 +97,8 @@ class Aligner:
         self.a_sizes, self.b_sizes = (np.array(list(map(len, v)), np.int64) for v in (self.a_bytes, self.b_bytes))
         self.a_spaced = np.array([t.startswith(b" ") for t in self.a_bytes])
         self.pairs = self._linkable()
+        ids = np.arange(max(len(self.a_bytes), len(self.b_bytes))).astype("S")
+        self.id_texts = np.stack([np.char.add(ids, after) for after in (b",", b"|", b";")], axis=1)
         self.known: dict[str, tuple | None] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -148,11 +150,24 @@ class Aligner:
             if cuts is None or len(cuts) != len(some) + 1:  # a word that B doesn't give back, for instance
                 self.known.update(zip(some, map(self._described, self.fragments(some))))
                 continue
-            groups, links = fragment.groups(), self.links(fragment)
-            a_ends, b_ends = (np.append(0, ends)[cuts] for ends in (fragment.a_ends, fragment.b_ends))
-            sizes = zip(np.diff(a_ends).tolist(), np.diff(b_ends).tolist())
-            for word, start, end, (n_a, n_b) in zip(some, cuts.tolist(), cuts[1:].tolist(), sizes):
-                self.known[word] = ";".join(groups[start:end]), links[start:end].tobytes(), n_a, n_b
+            groups, links = self._written_groups(fragment), self.links(fragment).tobytes()
+            group_ends = np.flatnonzero(np.frombuffer(groups, np.uint8) == ord(";")) + 1
+            at_cuts = [np.append(0, ends)[cuts] for ends in (group_ends, fragment.a_ends, fragment.b_ends)]
+            texts = map(groups.__getitem__, map(slice, at_cuts[0].tolist(), at_cuts[0][1:].tolist()))
+            linked = map(links.__getitem__, map(slice, (4 * cuts).tolist(), (4 * cuts[1:]).tolist()))
+            sizes = (np.diff(ends).tolist() for ends in at_cuts[1:])
+            self.known.update(zip(some, zip(texts, linked, *sizes)))
+
+    def _written_groups(self, fragment: Fragment) -> bytes:
+        """All groups as text, each with a semicolon after it, without a step per token in Python."""
+        a, b, a_ends, b_ends = fragment
+        after_a, after_b = np.zeros(len(a), np.int8), np.zeros(len(b), np.int8)
+        after_a[a_ends - 1], after_b[b_ends - 1] = 1, 2
+        tokens = np.empty(len(a) + len(b), self.id_texts.dtype)
+        # Before a token of A stand B's of earlier groups, before one of B also A's of its own group.
+        tokens[np.arange(len(a)) + np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0))] = self.id_texts[a, after_a]
+        tokens[np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = self.id_texts[b, after_b]
+        return tokens.tobytes().translate(None, b"\0")
 
     def _word_cuts(self, fragment: Fragment) -> np.ndarray:
         """The groups at which words begin: those whose first token begins with a space."""
@@ -162,10 +177,11 @@ class Aligner:
     def _described(self, fragment: Fragment | None) -> tuple | None:
         if fragment is None:
             return None
-        return ";".join(fragment.groups()), self.links(fragment).tobytes(), len(fragment.a), len(fragment.b)
+        groups = "".join(group + ";" for group in fragment.groups()).encode()
+        return groups, self.links(fragment).tobytes(), len(fragment.a), len(fragment.b)
 
     def describe(self, texts: list[str]) -> Iterator[tuple | None]:
-        """Groups, links and token counts of each text; None if it has no tokens."""
+        """Groups (each with a semicolon after it), links and token counts of each text; None if it has no tokens."""
         cut = [cut_words(text) if text else [] for text in texts]
         self.learn(set().union(*cut))
         for words in cut:
@@ -174,7 +190,7 @@ class Aligner:
                 yield None
             else:
                 groups, links, n_a, n_b = zip(*found)
-                yield ";".join(groups), b"".join(links), sum(n_a), sum(n_b)
+                yield b"".join(groups), b"".join(links), sum(n_a), sum(n_b)
 
 
 @functools.lru_cache(maxsize=1)
@@ -192,7 +208,7 @@ def _aligned_rows(ids: pa.Array, described: list[tuple | None]) -> pa.RecordBatc
         ids,
         pa.array([d[2] if d else 0 for d in described], pa.int64()),
         pa.array([d[3] if d else 0 for d in described], pa.int64()),
-        pa.array([hashlib.sha256(d[0].encode()).hexdigest() if d else "" for d in described]),
+        pa.array([hashlib.sha256(d[0][:-1]).hexdigest() if d else "" for d in described]),
         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
     ], ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
 
